@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.groups import subscribe_groups
+from ..streaming.connector import read_sink, run_connector
 from ..schema import ENVELOPE_COLUMNS
 from ..session import work_dir
 from ..sources.log import read_table, subscribe, table_path
@@ -89,8 +90,37 @@ def stream_dedupe_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, f"{run}/sink")
 
 
-def log_path(tables_dir: str) -> str:
-    return table_path(tables_dir, "channel_log")
+# Options of a plain source: linear reconnection, five attempts, no proxy.
+BASE_CONNECTOR_OPTIONS = {
+    "referenceName": "Source1",
+    "subscriber-key": "subscriber_key",
+    "reconnection-policy": "linear",
+    "max-reconnect-attempts": "5",
+    "connection-timeout": "5",
+    "subscribe-timeout": "310",
+    "secure": "true",
+    "use-proxy": "false",
+}
+
+
+def fetch_log_channels(spark: SparkSession, fetch_log: str) -> str:
+    """Comma list of every channel present in a fetch log, names as stored."""
+    names = spark.read.parquet(fetch_log).select("channel").where("channel IS NOT NULL").distinct()
+    return ",".join(sorted(r.channel for r in names.collect()))
+
+
+def connector_options(spark: SparkSession, fetch_log: str, start: str = "earliest") -> dict[str, str]:
+    """The base option set reading every channel of a fetch log from ``start``."""
+    return {**BASE_CONNECTOR_OPTIONS, "channels": fetch_log_channels(spark, fetch_log), "path": fetch_log, "start": start}
+
+
+def connector_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the stored fetch records through the channel connector from the earliest
+    position; records without a timetoken go to quarantine. Returns the landed envelopes."""
+    fetch_log = table_path(tables_dir, "transport_fetches")
+    run = work_dir(spark, "connector")
+    run_connector(spark, connector_options(spark, fetch_log), f"{run}/sink", f"{run}/quarantine", f"{run}/checkpoint")
+    return read_sink(spark, f"{run}/sink")
 
 
 # SQL restatement of the flagship selection, for tests.
