@@ -13,7 +13,8 @@ to one task, and one channel may hold a third of all messages. Instead:
    partition, yields by a second window what earlier partitions contribute;
 4. that carry joins back on (partition, key) and is combined with step 2.
 
-Nothing is collected to the driver and no task sees more than one range
+The rows of steps 1-2 are checkpointed once, so both uses see one partition
+assignment, also after an executor is lost. Nothing is collected to the driver and no task sees more than one range
 partition of rows.
 """
 
@@ -66,9 +67,12 @@ def prefix_aggregate(
     local_frame = Window.partitionBy(_PID, *keys).orderBy(order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1
     )
-    with_local = ranged.withColumn(_LOCAL, combine("__value").over(local_frame))
+    # Range bounds are sampled each time the exchange runs, so the partition
+    # assignment is materialized once (a reliable checkpoint in the shared
+    # checkpoint folder) before the two branches below read it.
+    with_local = ranged.withColumn(_LOCAL, combine("__value").over(local_frame)).checkpoint()
 
-    summary = ranged.groupBy(_PID, *keys).agg(combine("__value").alias(_TOTAL))
+    summary = with_local.groupBy(_PID, *keys).agg(combine("__value").alias(_TOTAL))
     carry_window = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     carry_frame = carry_window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.withColumn(_CARRY, combine(_TOTAL).over(carry_frame)).select(
