@@ -108,11 +108,10 @@ class ConnectorConfig:
 
 
 class FetchPartition(InputPartition):
-    """A group of fetch requests of one channel, read by one task."""
+    """A group of fetch requests, read by one task."""
 
-    def __init__(self, channel: str, requests: list[Any]):
-        super().__init__(channel)
-        self.channel = channel
+    def __init__(self, index: int, requests: list[Any]):
+        super().__init__(index)
         self.requests = requests
 
 
@@ -145,11 +144,13 @@ def _plan(config: ConnectorConfig, start: Mapping[str, Any], end: Mapping[str, A
         if until is None or (after is not None and until <= after):
             continue
         ranges[channel] = (after, until)
-    parts: list[FetchPartition] = []
-    for channel, requests in config.transport().plan(ranges).items():
-        for i in range(0, len(requests), REQUESTS_PER_PARTITION):
-            parts.append(FetchPartition(channel, requests[i : i + REQUESTS_PER_PARTITION]))
-    return parts
+    # Requests of all channels are packed into tasks of a bounded size: a busy
+    # channel spreads over many tasks, quiet channels share one.
+    ordered = [r for _, requests in sorted(config.transport().plan(ranges).items()) for r in requests]
+    return [
+        FetchPartition(i // REQUESTS_PER_PARTITION, ordered[i : i + REQUESTS_PER_PARTITION])
+        for i in range(0, len(ordered), REQUESTS_PER_PARTITION)
+    ]
 
 
 def _initial(config: ConnectorConfig) -> dict:

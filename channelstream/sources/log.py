@@ -12,23 +12,32 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..functions.channels import parse_channel_list
 from ..operators.envelope import to_envelope
 from ..schema import CONFIGS, ENVELOPE_READ, FETCHES, LOG, MEMBERS, OFFSETS
 
-# Partition column of a landed folder: the channel as a directory key. The exact
-# channel stays in the data files, since directory names cannot tell "" from null
-# and would read "007" back as a number.
+# Partition column of a landed folder: a fixed number of channel-hash
+# directories. Every channel lives in exactly one directory, so a channel
+# selection prunes to the directories of its channels, while the number of
+# directories and files stays bounded however many channels exist. The exact
+# channel stays in the data files (directory names could not tell "" from null
+# and would read "007" back as a number).
 CHANNEL_KEY = "channel_key"
+CHANNEL_DIRECTORIES = 64
 
 # What ``subscribe`` reads: the envelope, plus the directory key of a landed
-# folder (declared as a string so Spark does not infer a type; it is simply
-# null when the folder is not partitioned).
-SUBSCRIBE_READ = StructType(ENVELOPE_READ.fields + [StructField(CHANNEL_KEY, StringType(), True)])
+# folder (declared so Spark does not infer it; simply null when the folder is
+# not partitioned).
+SUBSCRIBE_READ = StructType(ENVELOPE_READ.fields + [StructField(CHANNEL_KEY, IntegerType(), True)])
+
+
+def channel_directory(channel: Column) -> Column:
+    """The landed directory of a channel: a stable hash of its exact value."""
+    return F.pmod(F.xxhash64(channel), F.lit(CHANNEL_DIRECTORIES)).cast("int")
 
 # Stored tables of a deployment and their layouts.
 TABLES = {
@@ -105,7 +114,9 @@ def select_envelopes(df: DataFrame, channels: str | Iterable[str] | None = None,
         wanted = parse_channel_list(channels)
         df = df.where(F.col("channel").isin(wanted))
         if CHANNEL_KEY in df.columns:
-            df = df.where(F.col(CHANNEL_KEY).isin(wanted) | F.col(CHANNEL_KEY).isNull())
+            # Folds to literals, so it prunes directories like any partition filter.
+            directories = [channel_directory(F.lit(c)) for c in wanted]
+            df = df.where(F.col(CHANNEL_KEY).isin(directories) | F.col(CHANNEL_KEY).isNull())
     bound = None
     if start != "earliest":
         bound = int(start)

@@ -1,6 +1,7 @@
 """Durable landing and checkpointed ingest.
 
-Landing writes envelopes as Parquet partitioned by a channel directory key,
+Landing writes envelopes as Parquet partitioned by channel (into a bounded
+number of channel-hash directories, see ``sources.log.CHANNEL_KEY``),
 append-only. A landed folder is valid input for ``subscribe``.
 
 Ingest runs a Structured Streaming query from a message folder into a landed
@@ -24,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.cipher import decrypt_payloads
 from ..operators.lineage import lineage
 from ..schema import ENVELOPE_COLUMNS
-from ..sources.log import CHANNEL_KEY, SUBSCRIBE_READ, subscribe
+from ..sources.log import CHANNEL_KEY, SUBSCRIBE_READ, channel_directory, subscribe
 
 STREAM_LOG = "_spark_metadata"
 
@@ -34,7 +35,7 @@ class StreamSinkFolder(RuntimeError):
 
 
 def _with_key(df: DataFrame) -> DataFrame:
-    return df.select(*ENVELOPE_COLUMNS, F.col("channel").alias(CHANNEL_KEY))
+    return df.select(*ENVELOPE_COLUMNS, channel_directory(F.col("channel")).alias(CHANNEL_KEY))
 
 
 def _is_stream_sink(spark: SparkSession, path: str) -> bool:
