@@ -5,7 +5,7 @@ built-in expressions (``octet_length`` counts UTF-8 bytes, ``char_length``
 counts code points). Deciding whether a text is exactly one JSON object needs a
 strict RFC 8259 parser, which Spark's lenient JSON readers are not (they accept
 single quotes, control characters and trailing text), so that single test runs
-in a vectorized pandas UDF, and only on texts that could be an object at all.
+in a vectorized pandas UDF, fed only the texts that could be an object at all.
 """
 
 from __future__ import annotations
@@ -45,10 +45,19 @@ def looks_like_object(payload: str | Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
+def strict_json_object(payload: str | Column) -> Column:
+    """The strict parser alone (a pandas UDF). Spark runs it on every row of its
+    input, so apply it to rows already filtered with ``looks_like_object``."""
+    col = F.col(payload) if isinstance(payload, str) else payload
+    return _json_object_udf(col)
+
+
 def is_json_object(payload: str | Column) -> Column:
     """True when the whole text is one valid JSON value and that value is an object.
 
-    Null for a null payload. Only texts passing ``looks_like_object`` reach Python.
+    Null for a null payload. For large inputs prefer filtering with
+    ``looks_like_object`` first and applying ``strict_json_object`` to the rest,
+    as ``operators.activity.payload_kinds`` does.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
     return F.when(col.isNull(), F.lit(None).cast("boolean")).when(

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.payload import is_json_object
+from ..functions.payload import looks_like_object, strict_json_object
 from ..functions.timetoken import event_micros
 from ..schema import ENVELOPE_COLUMNS
 from .ordered import dense_position, prefix_aggregate, previous_value
@@ -165,16 +165,30 @@ PAYLOAD_KINDS_SQL = None  # DuckDB's JSON reader is not the strict RFC 8259 chec
 
 
 def payload_kinds(log: DataFrame) -> DataFrame:
-    """Per channel, rows whose payload is null, empty, one JSON object, or other text."""
+    """Per channel, rows whose payload is null, empty, one JSON object, or other text.
+
+    Spark evaluates a Python UDF on every row of its input, even inside a
+    conditional, so the rows that could be an object (JVM prefilter) are split
+    off and only they are sent to the strict parser; the rest are classified
+    in the JVM. Both halves meet again in one partial aggregation.
+    """
     p = F.col("payload")
-    obj = is_json_object(p)
+    flagged = log.select("channel", "payload", looks_like_object(p).alias("__cand"))
+    candidates = flagged.where(F.col("__cand")).select(
+        "channel", F.lit(False).alias("__null"), F.lit(False).alias("__empty"),
+        strict_json_object(p).alias("__obj"),
+    )
+    rest = flagged.where(~F.coalesce(F.col("__cand"), F.lit(False))).select(
+        "channel", p.isNull().alias("__null"), F.coalesce(p == F.lit(""), F.lit(False)).alias("__empty"),
+        F.lit(False).alias("__obj"),
+    )
     return (
-        log.select("channel", p.isNull().alias("__null"), (p == F.lit("")).alias("__empty"), obj.alias("__obj"))
+        candidates.unionByName(rest)
         .groupBy("channel")
         .agg(
             F.count(F.when(F.col("__null"), 1)).alias("n_null"),
             F.count(F.when(F.col("__empty"), 1)).alias("n_empty"),
-            F.count(F.when(F.col("__obj") & ~F.col("__empty"), 1)).alias("n_json_object"),
+            F.count(F.when(F.col("__obj"), 1)).alias("n_json_object"),
             F.count(F.when(~F.col("__null") & ~F.col("__empty") & ~F.col("__obj"), 1)).alias("n_other"),
         )
     )

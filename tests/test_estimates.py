@@ -54,3 +54,30 @@ def test_payload_kinds_partition_rows(spark):
                           "channel")
     per_channel = {r.channel: r["count"] for r in log.groupBy("channel").count().collect()}
     assert {r.channel: r.t for r in totals.collect()} == per_channel
+
+
+def test_payload_kinds_against_brute_force(spark):
+    import json
+    from collections import defaultdict
+
+    def reject(name):
+        raise ValueError(name)
+
+    def kind(text):
+        if text is None:
+            return "n_null"
+        if text == "":
+            return "n_empty"
+        try:
+            value = json.loads(text, parse_constant=reject)
+        except ValueError:
+            return "n_other"
+        return "n_json_object" if isinstance(value, dict) else "n_other"
+
+    log = read_table(spark, data_dir("odd"), "channel_log")
+    expected = defaultdict(lambda: {"n_null": 0, "n_empty": 0, "n_json_object": 0, "n_other": 0})
+    for r in log.select("channel", "payload").collect():
+        expected[r.channel][kind(r.payload)] += 1
+    got = {r.channel: {k: r[k] for k in ("n_null", "n_empty", "n_json_object", "n_other")}
+           for r in activity.payload_kinds(log).collect()}
+    assert got == dict(expected)
