@@ -14,8 +14,8 @@ to one task, and one channel may hold a third of all messages. Instead:
 4. that carry joins back on (partition, key) and is combined with step 2.
 
 The rows of steps 1-2 are checkpointed once, so both uses see one partition
-assignment, also after an executor is lost. Nothing is collected to the driver and no task sees more than one range
-partition of rows.
+assignment, also after an executor is lost. Nothing is collected to the driver,
+and no task sees more than one range partition of rows.
 """
 
 from __future__ import annotations
