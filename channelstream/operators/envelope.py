@@ -49,6 +49,16 @@ def to_envelope(df: DataFrame, **column_map: str) -> DataFrame:
     return df.select(*cols)
 
 
+def envelope_where(df: DataFrame, predicate: Column) -> DataFrame:
+    """Envelopes of the rows matching a timetoken ``predicate``, with the filter at the scan.
+
+    The predicate is applied to the stored columns first (where it is pushed to
+    the Parquet reader), keeping rows without a timetoken so the envelope's
+    check still fails the job on them; it is applied exactly once more after.
+    """
+    return to_envelope(df.where(predicate | F.col("timetoken").isNull())).where(predicate)
+
+
 def envelope_columns(df: DataFrame) -> DataFrame:
     """Reselect the envelope columns in record order, as they are."""
     return df.select(*ENVELOPE_COLUMNS)
@@ -74,12 +84,19 @@ def start_after(df: DataFrame, timetoken: int) -> DataFrame:
     return df.where(after_filter(timetoken))
 
 
+def range_filter(start: datetime | str, end: datetime | str) -> Column:
+    """Predicate: originated in ``[start, end)`` UTC, as timetoken bounds.
+
+    ``timetoken div 10 >= m`` is the same as ``timetoken >= 10 * m`` for integers.
+    """
+    low, high = timetoken_of(start), timetoken_of(end)
+    return (F.col("timetoken") >= F.lit(low)) & (F.col("timetoken") < F.lit(high))
+
+
 def time_range(df: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:
     """Messages originated in ``[start, end)`` UTC.
 
     The bounds are turned into timetokens on the driver, so the predicate is on
     the stored column and reaches the scan (a filter on a derived time would not).
-    ``timetoken div 10 >= m`` is the same as ``timetoken >= 10 * m`` for integers.
     """
-    low, high = timetoken_of(start), timetoken_of(end)
-    return df.where((F.col("timetoken") >= F.lit(low)) & (F.col("timetoken") < F.lit(high)))
+    return df.where(range_filter(start, end))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.cipher import encrypt_payloads
 from ..functions.timetoken import event_time, with_timetoken
 from ..operators import activity, configs, fetches, groups, lineage, offsets
-from ..operators.envelope import select_channels, start_after, time_range, to_envelope
+from ..operators.envelope import after_filter, envelope_where, range_filter, select_channels, to_envelope
 from ..schema import ENVELOPE_COLUMNS
 from ..sources.log import read_table, subscribe, table_path
 
@@ -38,19 +38,19 @@ def select_channels_job(
     spark: SparkSession, tables_dir: str, channels: str = "fleet/telemetry,007,fleet/telemetry, chat/lobby,,"
 ) -> DataFrame:
     """Messages of a comma-listed channel set (exact names, no trimming)."""
-    return select_channels(to_envelope(_log(spark, tables_dir)), channels)
+    return to_envelope(select_channels(_log(spark, tables_dir), channels))
 
 
 def start_after_job(spark: SparkSession, tables_dir: str, timetoken: int = 17740000000000000) -> DataFrame:
     """Messages originated strictly after a timetoken."""
-    return start_after(to_envelope(_log(spark, tables_dir)), timetoken)
+    return envelope_where(_log(spark, tables_dir), after_filter(timetoken))
 
 
 def time_range_select(
     spark: SparkSession, tables_dir: str, start: str = "2026-03-18 14:00:00", end: str = "2026-03-18 14:10:00"
 ) -> DataFrame:
     """Messages originated in a UTC interval ``[start, end)`` given as times."""
-    return time_range(to_envelope(_log(spark, tables_dir)), start, end)
+    return envelope_where(_log(spark, tables_dir), range_filter(start, end))
 
 
 def subscribe_batch(
