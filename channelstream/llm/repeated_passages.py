@@ -14,7 +14,8 @@ a smaller ``doc_id``. Such strings are found by merging sorted suffixes:
    known prefix again. Suffixes with the same anchor come out one after another,
    and equal ones together; they tell each stretch's first document.
 
-Long and frequent passages cost one entry for each run that holds them.
+Frequent passages cost one entry for each run that holds them. Documents that are
+copies of an earlier one as a whole go at once and take no part in the merge.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ WIDTH = STRETCH + BEFORE
 PAD = 0xFF  # no byte of a UTF-8 text
 
 # Bytes of text whose anchors meet in one bucket, and characters of text in a run.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 RUN_CHARS = 8_000_000
 SECTION_BYTES = 1 << 19
 
@@ -156,19 +157,23 @@ def repeats(group: list[tuple[bytes, int, int, np.ndarray, np.ndarray]]) -> Iter
     ``group`` has the distinct suffixes with that anchor, each with how far before the
     anchor its first and last stretch begin, and the documents and places that have it.
     """
+    if len(group) == 1:  # every stretch around the anchor has the same documents
+        _, far, near, docs, places = group[0]
+        if len(docs) > 1 and (later := docs > docs.min()).any():
+            yield docs[later], places[later] - far, places[later] - near + STRETCH
+        return
     first: dict[bytes, int] = {}
-    if len(group) > 1:
-        for suffix, far, near, docs, _ in group:
-            earliest = int(docs.min())
-            for r in range(near, far + 1):
-                key = b"%c" % r + suffix[STRETCH : STRETCH + r] + suffix[: STRETCH - r]
-                if first.get(key, earliest) >= earliest:
-                    first[key] = earliest
+    for suffix, far, near, docs, _ in group:
+        earliest = int(docs.min())
+        for r in range(near, far + 1):
+            key = b"%c" % r + suffix[STRETCH : STRETCH + r] + suffix[: STRETCH - r]
+            if first.get(key, earliest) >= earliest:
+                first[key] = earliest
     for suffix, far, near, docs, places in group:
-        if len(group) == 1:
-            owners = np.full(far - near + 1, docs.min())
-        else:
-            owners = np.array([first[b"%c" % r + suffix[STRETCH : STRETCH + r] + suffix[: STRETCH - r]] for r in range(near, far + 1)])
+        owners = [first[b"%c" % r + suffix[STRETCH : STRETCH + r] + suffix[: STRETCH - r]] for r in range(near, far + 1)]
+        if len(docs) == 1 and min(owners) == docs[0]:
+            continue
+        owners = np.array(owners)
         edges = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
         for begin, end in zip(edges, np.append(edges[1:], len(owners))):
             later = docs > owners[begin]
@@ -255,9 +260,8 @@ def repeated_spans(anchored: DataFrame, buckets: int) -> DataFrame:
             if equal:
                 suffix, run, i = equal[0]
                 far, near = rows[run]["reach"][2 * i], rows[run]["reach"][2 * i + 1]
-                cut = [slice(begins[r][j], begins[r][j + 1]) for _, r, j in equal]
-                group.append((suffix, far, near, np.concatenate([owners[e[1]][c] for e, c in zip(equal, cut)]),
-                              np.concatenate([places[e[1]][c] for e, c in zip(equal, cut)])))
+                held = [(owners[r][begins[r][j] : begins[r][j + 1]], places[r][begins[r][j] : begins[r][j + 1]]) for _, r, j in equal]
+                group.append((suffix, far, near, *(held[0] if len(held) == 1 else map(np.concatenate, zip(*held)))))
                 equal.clear()
 
         for suffix, shared, run, i in merge_runs(runs):
@@ -279,18 +283,27 @@ def repeated_spans(anchored: DataFrame, buckets: int) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, spans`` of documents whose text an earlier one has: one span over all of it."""
+    texts = docs.select("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("digest"), F.octet_length("text").cast("long").alias("end"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    spans = F.array(F.struct(F.lit(0).cast("long").alias("begin"), "end"))
+    return texts.join(first, "digest").where("doc_id > first").select("doc_id", spans.alias("spans")).distinct()
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` (what is left, binary).
 
     Documents are compared by ``doc_id``, an integer; one without an id is left as it
-    is and takes nothing from others, and rows that repeat an id take nothing from
-    each other. A null text counts as empty.
+    is and takes nothing from others. Rows that repeat an id must repeat its text, and
+    take nothing from each other. A null text counts as empty.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
     named = docs.where("doc_id IS NOT NULL")
-    anchored = named.join(shared_anchors(named, buckets), "doc_id")
-    spans = repeated_spans(anchored, buckets)
+    copies = whole_copies(named)
+    anchors_left = shared_anchors(named, buckets).join(copies, "doc_id", "left_anti")
+    spans = repeated_spans(named.join(anchors_left, "doc_id"), buckets).unionByName(copies.where(F.col("spans")[0]["end"] >= STRETCH))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -312,7 +325,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    unnamed = docs.where("doc_id IS NULL").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return named.join(spans, "doc_id", "left").select("doc_id", "text", "spans").union(unnamed).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
