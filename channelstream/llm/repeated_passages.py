@@ -298,7 +298,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     is and takes nothing from others. Rows that repeat an id must repeat its text, and
     take nothing from each other. A null text counts as empty.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
     named = docs.where("doc_id IS NOT NULL")
     copies = whole_copies(named)
@@ -321,7 +321,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             columns = list(zip(*rows)) or [()] * 5
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                [batch.column("doc_id").cast(pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
