@@ -90,12 +90,15 @@ def sorted_run(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     same[1:] = rows[1:] == rows[:-1]
     shared = np.where(same.all(axis=1), WIDTH, same.argmin(axis=1))
     new = shared < WIDTH
-    return order, new, shared[new].astype(np.uint8), rows[new][np.arange(WIDTH) >= shared[new][:, None]].tobytes()
+    return order, new, shared[new].astype(np.uint8), pa.compress(
+        rows[new][np.arange(WIDTH) >= shared[new][:, None]].tobytes(), codec="zstd", asbytes=True
+    )
 
 
 def unpacked(shared: bytes, rest: bytes) -> list[bytes]:
     """The suffixes of a run in full."""
     out, before, at = [], b"", 0
+    rest = pa.decompress(rest, WIDTH * len(shared) - sum(shared), codec="zstd", asbytes=True)
     for n in shared:
         before = before[:n] + rest[at : at + WIDTH - n]
         at += WIDTH - n
