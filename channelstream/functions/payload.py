@@ -11,6 +11,7 @@ in a vectorized pandas UDF, fed only the texts that could be an object at all.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -25,11 +26,48 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+# One JSON token: a string, another plain value, or a structural character.
+_TOKEN = re.compile(
+    r'''[ \t\n\r]*(?:(?P<string>"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'''
+    r'''|(?P<plain>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)|(?P<mark>[][{},:]))'''
+)
+
+
+def _is_deep_json_object(text: str) -> bool:
+    """The same test without recursion, for texts nested too deeply for the parser."""
+    open_marks, wanted, at, text = [], "value", 0, text.rstrip(JSON_WHITESPACE)
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        if token is None or wanted == "end":
+            return False
+        at, mark = token.end(), token["mark"]
+        if mark in ("{", "[") and wanted in ("value", "value or ]"):
+            open_marks.append(mark)
+            wanted = "key or }" if mark == "{" else "value or ]"
+        elif token["string"] and wanted in ("key", "key or }"):
+            wanted = ":"
+        elif mark == ":" and wanted == ":":
+            wanted = "value"
+        elif mark == "," and wanted == "more":
+            wanted = "key" if open_marks[-1] == "{" else "value"
+        elif mark in ("}", "]"):
+            if wanted not in ("more", f"key or {mark}", f"value or {mark}") or open_marks.pop() != {"}": "{", "]": "["}[mark]:
+                return False
+            wanted = "more" if open_marks else "end"
+        elif mark is None and wanted in ("value", "value or ]") and open_marks:
+            wanted = "more"
+        else:
+            return False
+    return wanted == "end" and text.lstrip(JSON_WHITESPACE).startswith("{")
+
+
 def _is_json_object(text: str) -> bool:
-    try:
-        value = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+    try:  # numbers stay texts, so they may have any length
+        value = json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
+    except ValueError:
         return False
+    except RecursionError:
+        return _is_deep_json_object(text)
     return isinstance(value, dict)
 
 

@@ -2,8 +2,8 @@
 
 Membership is a small dimension table of (group_name, channel) pairs. It is
 deduplicated, null channels are dropped, and names compare exactly. Joins to
-the message log broadcast it after checking its size; beyond the bound the join
-shuffles on ``channel`` and adaptive execution splits a hot channel.
+the message log broadcast it while Spark finds it small enough; beyond that the
+join shuffles on ``channel`` and adaptive execution splits a hot channel.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import ENVELOPE_COLUMNS
-from ..session import bounded_broadcast
 
 
 def membership(members: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def subscribe_groups(messages: DataFrame, members: DataFrame, groups: Iterable[s
     """
     wanted = list(dict.fromkeys(groups))
     pairs = membership(members).where(F.col("group_name").isin(wanted))
-    joined = messages.join(bounded_broadcast(pairs), "channel", "inner")
+    joined = messages.join(pairs, "channel", "inner")
     return joined.select(
         "channel", "timetoken", "publisher", "payload", F.col("group_name").alias("subscription")
     )
@@ -60,10 +59,8 @@ def subscription_check(log: DataFrame, members: DataFrame) -> DataFrame:
 
     ``known_group`` tells whether the subscription is a group name at all.
     """
-    pairs = bounded_broadcast(
-        membership(members).select(F.col("group_name").alias("__g"), F.col("channel").alias("__c"))
-    )
-    names = bounded_broadcast(members.select(F.col("group_name").alias("__name")).distinct())
+    pairs = membership(members).select(F.col("group_name").alias("__g"), F.col("channel").alias("__c"))
+    names = members.select(F.col("group_name").alias("__name")).distinct()
     tagged = log.where(F.col("subscription").isNotNull()).join(
         pairs, (F.col("subscription") == F.col("__g")) & (F.col("channel") == F.col("__c")), "left_anti"
     )

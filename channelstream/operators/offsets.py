@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import ENVELOPE_COLUMNS, OFFSETS
-from ..session import bounded_broadcast
 
 CURRENT_OFFSETS_CTE = """
 current_offsets AS (
@@ -50,9 +49,7 @@ WHERE o.last_timetoken IS NULL OR l.timetoken > o.last_timetoken"""
 
 def _pending(log: DataFrame, current: DataFrame) -> DataFrame:
     """Messages beyond each key's current position (all of them when it is null)."""
-    pos = bounded_broadcast(
-        current.select("reference_name", F.col("channel").alias("__o_channel"), F.col("last_timetoken").alias("__last"))
-    )
+    pos = current.select("reference_name", F.col("channel").alias("__o_channel"), F.col("last_timetoken").alias("__last"))
     cond = (F.col("channel") == F.col("__o_channel")) & (
         F.col("__last").isNull() | (F.col("timetoken") > F.col("__last"))
     )
@@ -76,12 +73,27 @@ GROUP BY ALL"""
 
 
 def offset_backlog(log: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Per key: current position, stored messages still beyond it, and the newest of them."""
+    """Per key: current position, stored messages still beyond it, and the newest of them.
+
+    Each message is counted once, between the two committed positions of its channel
+    that it lies between; a source's backlog is the sum of the counts from its own on.
+    """
     current = latest_offsets(offsets)
+    floor = F.lit(-(2**63))  # where a source without a position begins
+    begin = F.coalesce("last_timetoken", floor)
+    steps = current.groupBy("channel").agg(F.array_sort(F.collect_set(begin)).alias("steps"))
+    between = (
+        log.select("channel", "timetoken")
+        .join(steps, "channel")
+        .withColumn("after", F.array_max(F.filter("steps", lambda s: (s < F.col("timetoken")) | (s == floor))))
+        .where("after IS NOT NULL")
+        .groupBy("channel", "after")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("timetoken").alias("newest"))
+    )
     pending = (
-        _pending(log.select("channel", "timetoken"), current)
-        .groupBy("reference_name", F.col("__o_channel").alias("channel"))
-        .agg(F.count(F.lit(1)).alias("n_pending"), F.max("timetoken").alias("max_pending_timetoken"))
+        current.join(between, (current.channel == between.channel) & (between.after >= begin))
+        .groupBy("reference_name", current.channel)
+        .agg(F.sum("n").alias("n_pending"), F.max("newest").alias("max_pending_timetoken"))
     )
     return current.join(pending, ["reference_name", "channel"], "left").select(
         "reference_name",
@@ -92,9 +104,6 @@ def offset_backlog(log: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
-COMMIT_OFFSETS_CTE = CURRENT_OFFSETS_CTE
-
-
 def merge_positions(current: DataFrame, subscriptions: DataFrame, log: DataFrame) -> DataFrame:
     """The offset table after consuming ``log``: one row per committed or subscribed key.
 

@@ -1,14 +1,10 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Session helpers: work folders that the cluster shares."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension table (rows) that is shipped to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+from pyspark.sql import SparkSession
 
 
 class NoCheckpointDir(RuntimeError):
@@ -35,13 +31,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-specific folder below the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/channelstream/{name}-{uuid.uuid4().hex}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged, leaving the join to a shuffle (with
-    adaptive execution splitting skewed partitions).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -30,10 +30,10 @@ out of the source's options and offsets.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Mapping
 from typing import Any
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
@@ -130,6 +130,9 @@ def _read_partition(config: ConnectorConfig, partition: FetchPartition) -> Itera
                     raise
                 transport.wait(delays[attempt - 1])
                 attempt += 1
+        if config.start not in ("earliest", "latest"):  # a fetch may begin before the start
+            token = records.column("timetoken")
+            records = records.filter(pc.fill_null(pc.greater(token, int(config.start)), True))
         columns = [records.column(name).to_pylist() for name in RECORD_COLUMNS]
         yield from zip(*columns)
 
@@ -166,7 +169,7 @@ def _heads(config: ConnectorConfig) -> dict:
     positions = {c: h for c, h in heads.items() if h is not None}
     if config.start not in ("earliest", "latest"):
         floor = int(config.start)
-        positions = {c: max(h, floor) for c, h in positions.items()}
+        positions = {c: max(positions.get(c, floor), floor) for c in config.channels}
     return {"positions": dict(sorted(positions.items()))}
 
 
@@ -242,7 +245,3 @@ def open_connector(
     reader = spark.readStream if streaming else spark.read
     df = reader.format(FORMAT).options(**opts).load()
     return decrypt_payloads(df, cipher_key, on_error="fail")
-
-
-def offsets_text(offset: Mapping[str, Any]) -> str:
-    return json.dumps(offset, sort_keys=True)

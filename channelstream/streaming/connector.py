@@ -2,9 +2,10 @@
 
 Each micro-batch of connector records is split: records with a timetoken land
 as envelopes, records without one go to the quarantine table with their
-``fetch_id`` and ``seq``. Both writes of batch ``n`` go to folders named after
-``n`` and overwrite them, so a batch replayed after a failure rewrites exactly
-the same rows: each record is landed once over any number of restarts.
+``fetch_id`` and ``seq``. Both writes of batch ``n`` go to folders named after the
+checkpoint's query and ``n`` and overwrite them, so a batch replayed after a
+failure rewrites exactly the same rows: each record is landed once over any number
+of restarts, and a new checkpoint never touches what another one has landed.
 """
 
 from __future__ import annotations
@@ -21,18 +22,23 @@ from ..schema import ENVELOPE_COLUMNS
 from ..sources.connector import open_connector
 from .windows import await_query
 
-BATCH = "batch"
+QUERY, BATCH = "query", "batch"
+
+# The property in which Spark names the running streaming query.
+QUERY_ID = "sql.streaming.queryId"
 
 
 def _split_batch(sink: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID)  # stays with the checkpoint
+        folder = f"{QUERY}={query}/{BATCH}={batch_id}"
         batch.persist()
         try:
             batch.where(F.col("timetoken").isNotNull()).select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(
-                f"{sink}/{BATCH}={batch_id}"
+                f"{sink}/{folder}"
             )
             batch.where(F.col("timetoken").isNull()).write.mode("overwrite").parquet(
-                f"{quarantine}/{BATCH}={batch_id}"
+                f"{quarantine}/{folder}"
             )
         finally:
             batch.unpersist()

@@ -128,3 +128,22 @@ def test_batch_read_matches_stream(spark):
     batch = open_connector(spark, {**OPTIONS, "path": f"{run}/log"}, streaming=False)
     got = sorted(tuple(r)[:5] for r in batch.where("timetoken IS NOT NULL").collect())
     assert got == delivered(FIRST + SECOND)
+
+
+def test_new_checkpoint_keeps_what_another_landed(spark):
+    run = work_dir(spark, "test-two-checkpoints")
+    for part, rows in (("one", FIRST), ("two", SECOND)):
+        write_fetches(spark, f"{run}/{part}", rows)
+        run_connector(spark, {**OPTIONS, "path": f"{run}/{part}"}, f"{run}/sink", f"{run}/q", f"{run}/ckpt-{part}")
+    landed = [tuple(r) for r in read_sink(spark, f"{run}/sink").collect()]
+    assert sorted(landed, key=str) == sorted(delivered(FIRST) + delivered(SECOND), key=str)
+
+
+def test_start_applies_to_records_and_to_channels_that_were_empty(spark):
+    run = work_dir(spark, "test-start")
+    options = {**OPTIONS, "path": f"{run}/log", "start": "105"}
+    write_fetches(spark, f"{run}/log", FIRST)
+    run_connector(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
+    write_fetches(spark, f"{run}/log", SECOND)  # channel c was empty and gets a message from before the start
+    run_connector(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
+    assert sorted(r.timetoken for r in read_sink(spark, f"{run}/sink").collect()) == [106, 110, 120, 130]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from channelstream.functions.payload import is_json_object, payload_kind
+from channelstream.functions.payload import _is_deep_json_object, is_json_object, payload_kind
 
 CASES = [
     ('{"k": 1}', True),
@@ -32,3 +32,11 @@ def test_is_json_object(spark):
 def test_kinds(spark):
     df = spark.createDataFrame([(None,), ("",), ('{"a":1}',), ("[1]",)], "payload string")
     assert [r.k for r in df.select(payload_kind("payload").alias("k")).collect()] == ["null", "empty", "json_object", "other"]
+
+
+@pytest.mark.parametrize("text, expected", [c for c in CASES if len(c[0]) < 100] + [
+    ('{"a": [1, {"b": []}], "c": "\\u00e9"}', True), ('{"a": [1,]}', False), ('{"a" 1}', False), ('{"a": 1,}', False),
+    ("{1: 2}", False), ('{"a": [}', False), ("{}{}", False), ("", False), ("}", False), ('{"a": [1 2]}', False),
+])
+def test_check_without_recursion_agrees(text, expected):
+    assert _is_deep_json_object(text) == expected
