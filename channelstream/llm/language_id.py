@@ -137,7 +137,7 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
         starts = range(0, max(len(words), 1), SEGMENT_WORDS)
         for s in rng.choice(starts, min(SEGMENTS_PER_DOCUMENT, len(starts)), replace=False):
             if segment := words[s : s + SEGMENT_WORDS]:
-                segments.append(subword_buckets(segment)[0])
+                segments.append(subword_buckets(segment)[0].astype(np.uint16))  # as many values as buckets
                 targets.append(y[i])
     embedding = rng.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     weights, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
