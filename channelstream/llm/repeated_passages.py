@@ -41,6 +41,9 @@ BUCKET_BYTES = 8 << 20
 RUN_CHARS = 8_000_000
 SECTION_BYTES = 1 << 19
 
+# Bytes of a hash that name an anchor. Two anchors of one name cost some work, no repeat.
+NAME_BYTES = 6
+
 _CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -58,7 +61,7 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Place and hash of each anchor, and the first and last stretch that it stands for."""
+    """Place and name of each anchor, and the first and last stretch that it stands for."""
     stretches = len(data) - STRETCH + 1
     if stretches < 1:
         return (np.zeros(0, np.int64), np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))
@@ -75,13 +78,32 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         places.append((best & low).astype(np.int64) + begin)
     place = np.concatenate(places)
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return place[first], hashes[place[first]], first, np.append(first[1:], len(place)) - 1
+    names = hashes[place[first]] & np.uint64((1 << 8 * NAME_BYTES) - 1)
+    return place[first], names, first, np.append(first[1:], len(place)) - 1
 
 
 def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def packed_names(names: np.ndarray) -> bytes:
+    return names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES].tobytes()
+
+
+def unpacked_names(packed: bytes) -> np.ndarray:
+    names = np.zeros((len(packed) // NAME_BYTES, 8), np.uint8)
+    names[:, :NAME_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, NAME_BYTES)
+    return names.view("<i8").ravel()
+
+
+def packed_owners(owners: np.ndarray) -> bytes:
+    return pa.compress(owners.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked_owners(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), np.int64)
+
+
 def sorted_run(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
     """Order of the suffixes, which of them (in order) are new, their shared prefixes and the rest."""
     order = np.lexsort(np.ascontiguousarray(suffixes).view(">u8").T[::-1])
@@ -199,13 +221,14 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array(np.arange(buckets)),
-                    "hashes": pa.array([hashes[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    "owners": pa.array([owners[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                    "hashes": pa.array([packed_names(hashes[order[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                    "owners": pa.array([packed_owners(owners[order[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
                 })
 
     def common(table: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.int64)
-        owners = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
+        parts = [unpacked_names(h) for h in table.column("hashes").to_pylist()]
+        owners = np.concatenate([unpacked_owners(o, len(h)) for o, h in zip(table.column("owners").to_pylist(), parts)])
+        hashes = np.concatenate(parts)
         order = np.argsort(hashes, kind="stable")
         hashes, owners = hashes[order], owners[order]
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
@@ -248,14 +271,15 @@ def repeated_spans(anchored: DataFrame, buckets: int) -> DataFrame:
                         "rest": pa.array([rest], pa.binary()),
                         "reach": pa.array([np.column_stack([far[mine[new]], near[mine[new]]]).astype(np.uint8).tobytes()], pa.binary()),
                         "begins": pa.array([np.flatnonzero(new).astype(np.int32).tobytes()], pa.binary()),
-                        "owners": pa.array([owner[mine].tobytes()], pa.binary()),
-                        "places": pa.array([place[mine].astype(np.int64).tobytes()], pa.binary()),
+                        "owners": pa.array([packed_owners(owner[mine])], pa.binary()),
+                        "places": pa.array([place[mine].astype(np.int32).tobytes()], pa.binary()),
                     })
 
     def merge(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         runs = [(unpacked(r["shared"], r["rest"]), r["shared"]) for r in rows]
-        owners, places = ([np.frombuffer(r[c], np.int64) for r in rows] for c in ("owners", "places"))
+        places = [np.frombuffer(r["places"], np.int32).astype(np.int64) for r in rows]
+        owners = [unpacked_owners(r["owners"], len(p)) for r, p in zip(rows, places)]
         begins = [np.append(np.frombuffer(r["begins"], np.int32), len(o)) for r, o in zip(rows, owners)]
         found, group, equal = [], [], []
 
