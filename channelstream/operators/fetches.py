@@ -9,7 +9,7 @@ streaming connector applies the same rules as it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import ENVELOPE_COLUMNS
@@ -37,6 +37,15 @@ def delivered_records(fetches: DataFrame) -> DataFrame:
     return fetches.join(top, ["fetch_id", "attempt"], "left_semi")
 
 
+def last_attempts(records: DataFrame) -> DataFrame:
+    """The same of a source that is costly to read twice: one shuffle, by fetch.
+
+    A fetch is one answer of the service, so no fetch holds more than a task can.
+    """
+    top = F.max("attempt").over(Window.partitionBy("fetch_id"))
+    return records.withColumn("__top", top).where("attempt <=> __top").drop("__top")
+
+
 def delivered_envelopes(fetches: DataFrame) -> DataFrame:
     """Envelopes of delivered records that carry a timetoken."""
     return delivered_records(fetches).where(F.col("timetoken").isNotNull()).select(*ENVELOPE_COLUMNS)

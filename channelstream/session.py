@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoCheckpointDir(RuntimeError):
@@ -31,3 +32,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-specific folder below the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/channelstream/{name}-{uuid.uuid4().hex}"
+
+
+def read_stored(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Parquet files below ``path``; no rows when there is no such folder yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -8,20 +8,21 @@ channels of one source through a transport (``sources.transport``).
   transport) and ``start`` (``earliest``, ``latest`` or a timetoken). They are
   validated when the source is created: every failure is collected, then one
   error lists them all.
-* **Offsets** hold each channel's last delivered timetoken. A micro-batch is
-  ``(previous, current]`` per channel; the driver only plans the fetch
-  requests, and executors fetch them in parallel, several requests per task.
-* **Start**: ``earliest`` begins before any message. ``latest`` resolves each
-  channel's head once: the first micro-batch is empty and ends there, and that
-  end is written to the checkpoint's offset log, so a restart (even after a
-  failed first batch) never moves the start.
+* **Offsets** hold each channel's newest timetoken and what the transport has handed
+  out. The driver only plans the fetch requests; executors fetch them in parallel.
+* **Start**: ``earliest``, ``latest`` (skips what is stored when the stream first
+  starts), a timetoken, or a position that ``current_position`` returned. The last two
+  apply to single records: those at or before the start are left out, also on
+  channels that were empty then.
 * **Retries**: a failed fetch attempt is discarded and retried under the
   reconnection policy (none: never; linear: every 3 s; exponential: 1 s
-  doubling to 32 s), at most ``max-reconnect-attempts`` times; the attempt that
-  succeeds is the one delivered, so a retry never emits a record twice.
-* **Output**: the envelope plus ``fetch_id`` and ``seq``. A record without a
-  timetoken keeps a null one; ``streaming.connector.start_connector_ingest``
-  routes such records to a quarantine table.
+  doubling to 32 s), at most ``max-reconnect-attempts`` times. A recorded fetch that
+  took more attempts than that fails the read.
+* **Output**: the envelope plus ``fetch_id``, ``seq`` and ``attempt``. A recorded log
+  also holds what failed attempts returned; ``operators.fetches.last_attempts`` leaves
+  the delivered one. ``open_connector`` applies it in batch, and
+  ``streaming.connector.start_connector_ingest`` to each micro-batch, where records
+  without a timetoken go to a quarantine table.
 
 Payload decryption is not done inside the source: ``open_connector`` applies
 ``decrypt_payloads`` (built-in Spark expressions) to its output, keeping the key
@@ -30,12 +31,15 @@ out of the source's options and offsets.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from typing import Any
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ..functions.channels import parse_channel_list
@@ -48,14 +52,12 @@ from ..functions.options import (
     InvalidOptions,
     validate,
 )
+from ..operators.fetches import last_attempts
 from ..schema import CONNECTOR
-from .transport import RECORD_COLUMNS, FetchFailed, Transport, load_transport
+from .transport import FetchFailed, Transport, load_transport
 
 FORMAT = "channels"
 
-# Fetch requests read by one task.
-REQUESTS_PER_PARTITION = 64
-
 # Retry delays of the reconnection policies, in seconds.
 LINEAR_DELAY_SECONDS = 3
 EXPONENTIAL_FIRST_SECONDS = 1
@@ -91,7 +93,12 @@ class ConnectorConfig:
                 Failure("cipher-key", "decrypt payloads with open_connector(cipher_key=...) or decrypt_payloads()")
             )
         start = opts.get("start", "latest")
-        if start not in ("earliest", "latest") and not str(start).lstrip("-").isdigit():
+        floor: int | dict[str, int] | None = None  # of all channels, or of each
+        if start.startswith("{"):
+            floor = json.loads(start)["positions"]
+        elif start.lstrip("-").isdigit():
+            floor = int(start)
+        elif start not in ("earliest", "latest"):
             failures.append(Failure("start", f"start must be earliest, latest or a timetoken, not '{start}'"))
         if failures:
             raise InvalidOptions(failures)
@@ -99,6 +106,7 @@ class ConnectorConfig:
         self.reference_name = opts["referenceName"]
         self.channels = parse_channel_list(opts["channels"])
         self.start = start
+        self.floor = floor
         self.policy = opts.get("reconnection-policy") or DEFAULT_RECONNECTION_POLICY
         self.max_attempts = int(opts.get("max-reconnect-attempts") or DEFAULT_MAX_RECONNECT_ATTEMPTS)
         self.transport_spec = opts.get("transport")
@@ -115,10 +123,22 @@ class FetchPartition(InputPartition):
         self.requests = requests
 
 
-def _read_partition(config: ConnectorConfig, partition: FetchPartition) -> Iterator[tuple]:
+def _after_start(config: ConnectorConfig, records: pa.Table) -> pa.Table:
+    """Records of the source's channels beyond its start; those without a timetoken stay."""
+    records = records.filter(pc.is_in(records["channel"], pa.array(config.channels, pa.string())))
+    floor = config.floor
+    if isinstance(floor, dict):
+        place = pc.index_in(records["channel"], pa.array(list(floor), pa.string()))
+        floor = pc.take(pa.array(list(floor.values()), pa.int64()), place)
+    if floor is None:
+        return records
+    return records.filter(pc.fill_null(pc.greater(records["timetoken"], floor), True))
+
+
+def _read_partition(config: ConnectorConfig, partition: FetchPartition) -> Iterator[pa.RecordBatch]:
     transport = config.transport()
-    transport.prefetch(partition.requests)
     delays = retry_delays(config.policy, config.max_attempts)
+    layout = to_arrow_schema(CONNECTOR)
     for request in partition.requests:
         attempt = 1
         while True:
@@ -130,63 +150,45 @@ def _read_partition(config: ConnectorConfig, partition: FetchPartition) -> Itera
                     raise
                 transport.wait(delays[attempt - 1])
                 attempt += 1
-        if config.start not in ("earliest", "latest"):  # a fetch may begin before the start
-            token = records.column("timetoken")
-            records = records.filter(pc.fill_null(pc.greater(token, int(config.start)), True))
-        columns = [records.column(name).to_pylist() for name in RECORD_COLUMNS]
-        yield from zip(*columns)
+        records = _after_start(config, records.select(layout.names).cast(layout))
+        if (pc.max(records["attempt"]).as_py() or 1) > len(delays) + 1:
+            raise FetchFailed(f"a fetch of {config.reference_name} failed {len(delays) + 1} times")
+        yield from records.to_batches()
 
 
 def _plan(config: ConnectorConfig, start: Mapping[str, Any], end: Mapping[str, Any]) -> list[FetchPartition]:
     if "latest" in start:
         return []
-    after_of = start.get("positions", {})
-    ranges = {}
-    for channel, until in sorted(end.get("positions", {}).items()):
-        after = after_of.get(channel)
-        if until is None or (after is not None and until <= after):
-            continue
-        ranges[channel] = (after, until)
-    # Requests of all channels are packed into tasks of a bounded size: a busy
-    # channel spreads over many tasks, quiet channels share one.
-    ordered = [r for _, requests in sorted(config.transport().plan(ranges).items()) for r in requests]
-    return [
-        FetchPartition(i // REQUESTS_PER_PARTITION, ordered[i : i + REQUESTS_PER_PARTITION])
-        for i in range(0, len(ordered), REQUESTS_PER_PARTITION)
-    ]
+    return [FetchPartition(i, requests) for i, requests in enumerate(config.transport().plan(start, end))]
 
 
 def _initial(config: ConnectorConfig) -> dict:
     if config.start == "latest":
         return {"latest": True}
-    if config.start == "earliest":
-        return {"positions": {}}
-    return {"positions": {c: int(config.start) for c in config.channels}}
+    return json.loads(config.start) if isinstance(config.floor, dict) else {"positions": {}}
 
 
-def _heads(config: ConnectorConfig) -> dict:
-    heads = config.transport().head(config.channels)
-    positions = {c: h for c, h in heads.items() if h is not None}
-    if config.start not in ("earliest", "latest"):
-        floor = int(config.start)
-        positions = {c: max(positions.get(c, floor), floor) for c in config.channels}
-    return {"positions": dict(sorted(positions.items()))}
+def current_position(options: Mapping[str, str]) -> str:
+    """Where a source's channels end now, as a ``start`` that begins there."""
+    config = ConnectorConfig(options)
+    return json.dumps(config.transport().progress(config.channels))
 
 
 class ChannelStreamReader(DataSourceStreamReader):
     def __init__(self, config: ConnectorConfig):
         self.config = config
+        self.transport = config.transport()
 
     def initialOffset(self) -> dict:
         return _initial(self.config)
 
     def latestOffset(self) -> dict:
-        return _heads(self.config)
+        return self.transport.progress(self.config.channels)
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return _plan(self.config, start, end)
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return _read_partition(self.config, partition)
 
     def commit(self, end: dict) -> None:
@@ -198,14 +200,13 @@ class ChannelBatchReader(DataSourceReader):
 
     def __init__(self, config: ConnectorConfig):
         self.config = config
-        start = _initial(config)
-        self.start = {"positions": {}} if "latest" in start else start
-        self.end = _heads(config) if "latest" not in start else {"positions": {}}
+        self.start = _initial(config)
+        self.end = config.transport().progress(config.channels)
 
     def partitions(self) -> list[InputPartition]:
         return _plan(self.config, self.start, self.end)
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return _read_partition(self.config, partition)
 
 
@@ -244,4 +245,6 @@ def open_connector(
     register(spark)
     reader = spark.readStream if streaming else spark.read
     df = reader.format(FORMAT).options(**opts).load()
+    if not streaming:
+        df = last_attempts(df)
     return decrypt_payloads(df, cipher_key, on_error="fail")

@@ -1,22 +1,21 @@
 """Transports: how the channel connector talks to a message service.
 
-A transport answers three questions, all per channel:
-
-* ``head(channels)``: the newest timetoken up to which each channel is
-  complete (the connector never reads past it, so a batch is stable);
-* ``requests(channel, after, until)``: the fetch requests that cover the
-  timetoken range ``(after, until]``;
-* ``fetch(request, attempt)``: the records of one attempt of one request, as
-  an Arrow table, or ``FetchFailed`` when that attempt failed.
-
-``head`` and ``requests`` run on the Spark driver while planning a
-micro-batch; ``fetch`` runs inside tasks on executors. A transport must be
-picklable and importable there.
+* ``progress(channels)``: how far the service can be read now, as a JSON-like dict.
+  ``positions`` in it holds each channel's newest timetoken; the rest is the
+  transport's own and tells what has been handed out.
+* ``plan(start, end)``: the fetch requests that cover what lies between two such
+  positions, in groups; one task reads a group.
+* ``fetch(request, attempt)``: the records of one attempt of one request, as an
+  Arrow table, or ``FetchFailed`` when that attempt failed.
+
+``progress`` and ``plan`` run on the Spark driver while planning a micro-batch;
+``fetch`` runs inside tasks on executors. A transport must be picklable and
+importable there.
 
 ``FetchLogTransport`` replays a recorded fetch log (Parquet files with one row
-per record of one attempt of one fetch). A recorded attempt that was followed
-by a higher attempt of the same fetch failed; the highest one was delivered.
-Its waits already happened when it was recorded, so it does not sleep.
+per record of one attempt of one fetch). Its progress is the set of files read, so
+a fetch is delivered whatever timetokens it holds, and each file is read once.
+All attempts of a fetch must reach the log together, in any number of files.
 """
 
 from __future__ import annotations
@@ -29,9 +28,13 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 
 # Record columns a transport returns, besides the envelope.
-RECORD_COLUMNS = ("channel", "timetoken", "publisher", "payload", "subscription", "fetch_id", "seq")
+RECORD_COLUMNS = ("channel", "timetoken", "publisher", "payload", "subscription", "fetch_id", "seq", "attempt")
+
+# Stored bytes of a fetch log that one task reads.
+TASK_BYTES = 64 << 20
 
 
 class FetchFailed(RuntimeError):
@@ -41,23 +44,15 @@ class FetchFailed(RuntimeError):
 class Transport:
     """Interface of a connector transport (see module docstring)."""
 
-    def head(self, channels: Iterable[str]) -> dict[str, int | None]:
+    def progress(self, channels: Iterable[str]) -> dict[str, Any]:
         raise NotImplementedError
 
-    def requests(self, channel: str, after: int | None, until: int) -> list[Any]:
+    def plan(self, start: Mapping[str, Any], end: Mapping[str, Any]) -> list[list[Any]]:
         raise NotImplementedError
 
     def fetch(self, request: Any, attempt: int) -> pa.Table:
         raise NotImplementedError
 
-    def plan(self, ranges: Mapping[str, tuple[int | None, int]]) -> dict[str, list[Any]]:
-        """Requests of many channels at once; override to answer in one round trip."""
-        return {channel: self.requests(channel, after, until) for channel, (after, until) in ranges.items()}
-
-    def prefetch(self, requests: list[Any]) -> None:
-        """Hint that a task is about to fetch ``requests``; may batch the reads."""
-        return None
-
     def wait(self, seconds: float) -> None:
         """Pause before a retry."""
         time.sleep(seconds)
@@ -68,73 +63,47 @@ class FetchLogTransport(Transport):
 
     def __init__(self, path: str, options: Mapping[str, str] | None = None):
         self.path = path
+        self._seen: set[str] = set()
+        self._newest: dict[str, int] = {}
 
     def _dataset(self) -> ds.Dataset:
         return ds.dataset(self.path, format="parquet")
 
-    def _delivered_positions(self, channels: list[str]) -> pa.Table:
-        """Per fetch of the channels: channel, highest attempt, largest timetoken."""
-        table = self._dataset().to_table(
-            columns=["fetch_id", "attempt", "channel", "timetoken"],
-            filter=pc.field("channel").isin(channels),
-        )
-        per_fetch = table.group_by(["fetch_id", "channel"]).aggregate(
-            [("attempt", "max"), ("timetoken", "max")]
-        )
-        return per_fetch.rename_columns(["fetch_id", "channel", "attempt", "position"])
-
-    def head(self, channels: Iterable[str]) -> dict[str, int | None]:
-        wanted = list(channels)
-        heads: dict[str, int | None] = {c: None for c in wanted}
-        if not wanted:
-            return heads
-        per_channel = self._delivered_positions(wanted).group_by("channel").aggregate([("position", "max")])
-        for channel, position in zip(per_channel["channel"].to_pylist(), per_channel["position_max"].to_pylist()):
-            heads[channel] = position
-        return heads
-
-    def requests(self, channel: str, after: int | None, until: int) -> list[Any]:
-        return self.plan({channel: (after, until)})[channel]
-
-    def plan(self, ranges: Mapping[str, tuple[int | None, int]]) -> dict[str, list[Any]]:
-        """One scan of the log's key columns answers every channel's range."""
-        out: dict[str, list[Any]] = {channel: [] for channel in ranges}
-        if not ranges:
-            return out
-        fetches = self._delivered_positions(list(ranges))
-        for fetch_id, channel, attempt, position in zip(
-            fetches["fetch_id"].to_pylist(), fetches["channel"].to_pylist(),
-            fetches["attempt"].to_pylist(), fetches["position"].to_pylist(),
-        ):
-            after, until = ranges[channel]
-            if position is not None and position <= until and (after is None or position > after):
-                out[channel].append((fetch_id, attempt, position))
-        for requests in out.values():
-            requests.sort(key=lambda r: r[2])
-        return out
-
-    def prefetch(self, requests: list[Any]) -> None:
-        """Read the records of all ``requests`` (every attempt) in one filtered scan."""
-        ids = sorted({r[0] for r in requests})
-        table = self._dataset().to_table(
-            columns=list(RECORD_COLUMNS) + ["attempt"], filter=pc.field("fetch_id").isin(ids)
-        )
-        self._cache = table
+    def progress(self, channels: Iterable[str]) -> dict[str, Any]:
+        """Files of the log and newest timetokens; files seen before are not read again."""
+        log = self._dataset()
+        new = sorted(set(log.files) - self._seen)
+        if new:
+            wanted = pc.field("channel").isin(list(channels)) & pc.field("timetoken").is_valid()
+            keys = ds.dataset(new, schema=log.schema, filesystem=log.filesystem, format="parquet")
+            for batch in keys.to_batches(columns=["channel", "timetoken"], filter=wanted):
+                top = pa.Table.from_batches([batch]).group_by("channel").aggregate([("timetoken", "max")])
+                for channel, newest in zip(top["channel"].to_pylist(), top["timetoken_max"].to_pylist()):
+                    self._newest[channel] = max(newest, self._newest.get(channel, newest))
+            self._seen.update(new)
+        return {"positions": dict(sorted(self._newest.items())), "files": sorted(self._seen)}
+
+    def plan(self, start: Mapping[str, Any], end: Mapping[str, Any]) -> list[list[Any]]:
+        """Requests are shares of a file's row groups; small files are read several to a task."""
+        new = sorted(set(end.get("files", ())) - set(start.get("files", ())))
+        if not new:
+            return []
+        groups, held = [[]], 0
+        for info in self._dataset().filesystem.get_file_info(new):
+            shares = -(-info.size // TASK_BYTES) or 1
+            for share in range(shares):
+                if groups[-1] and held + info.size // shares > TASK_BYTES:
+                    groups.append([])
+                    held = 0
+                groups[-1].append((info.path, share, shares))
+                held += info.size // shares
+        return groups
 
     def fetch(self, request: Any, attempt: int) -> pa.Table:
-        fetch_id, delivered, _ = request
-        source = getattr(self, "_cache", None)
-        if source is None:
-            source = self._dataset().to_table(columns=list(RECORD_COLUMNS) + ["attempt"],
-                                              filter=pc.field("fetch_id") == fetch_id)
-        mask = pc.and_(pc.equal(source["fetch_id"], fetch_id), pc.equal(source["attempt"], attempt))
-        records = source.filter(mask).select(list(RECORD_COLUMNS))
-        if attempt < delivered:
-            raise FetchFailed(f"fetch {fetch_id} attempt {attempt} returned {records.num_rows} records and failed")
-        return records.sort_by("seq")
-
-    def wait(self, seconds: float) -> None:
-        return None
+        path, share, shares = request
+        with self._dataset().filesystem.open_input_file(path) as stored:
+            log = pq.ParquetFile(stored)
+            return log.read_row_groups(list(range(share, log.num_row_groups, shares)), columns=list(RECORD_COLUMNS))
 
 
 def load_transport(spec: str | None, options: Mapping[str, str]) -> Transport:

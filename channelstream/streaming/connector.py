@@ -16,10 +16,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from ..operators.fetches import last_attempts
 from ..schema import ENVELOPE_COLUMNS
-from ..sources.connector import open_connector
+from ..session import read_stored
+from ..sources.connector import current_position, open_connector
 from .windows import await_query
 
 QUERY, BATCH = "query", "batch"
@@ -32,7 +33,7 @@ def _split_batch(sink: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID)  # stays with the checkpoint
         folder = f"{QUERY}={query}/{BATCH}={batch_id}"
-        batch.persist()
+        batch = last_attempts(batch).drop("attempt").persist()
         try:
             batch.where(F.col("timetoken").isNotNull()).select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(
                 f"{sink}/{folder}"
@@ -58,22 +59,33 @@ def start_connector_ingest(
     return writer.start()
 
 
+def _fixed_start(spark: SparkSession, options: Mapping[str, Any], checkpoint: str) -> dict[str, Any]:
+    """Options whose ``latest`` start is the position it meant when the checkpoint was new."""
+    if options.get("start", "latest") != "latest":
+        return dict(options)
+    place = f"{checkpoint}/start"
+    kept = read_stored(spark, "position string", place).first()
+    if kept is None:
+        position = current_position({k: str(v) for k, v in options.items() if v is not None})
+        spark.createDataFrame([(position,)], "position string").write.mode("append").parquet(place)
+    else:
+        position = kept.position
+    return {**options, "start": position}
+
+
 def run_connector(
     spark: SparkSession, options: Mapping[str, Any], sink: str, quarantine: str, checkpoint: str,
     cipher_key: str | None = None,
 ) -> StreamingQuery:
     """Consume everything the connector currently offers, then stop; call again to resume."""
-    records = open_connector(spark, options, cipher_key=cipher_key)
+    records = open_connector(spark, _fixed_start(spark, options, checkpoint), cipher_key=cipher_key)
     return await_query(start_connector_ingest(records, sink, quarantine, checkpoint, options.get("referenceName")))
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """Envelopes landed by ``run_connector`` (empty when nothing has landed yet)."""
     schema = "channel string, timetoken bigint, publisher string, payload string, subscription string"
-    try:
-        return spark.read.schema(schema).parquet(sink).select(*ENVELOPE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_stored(spark, schema, sink).select(*ENVELOPE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -82,7 +94,4 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
         "channel string, timetoken bigint, publisher string, payload string, subscription string, "
         "fetch_id bigint, seq int"
     )
-    try:
-        return spark.read.schema(schema).parquet(quarantine).select("fetch_id", "seq", *ENVELOPE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).select("fetch_id", "seq", *ENVELOPE_COLUMNS)
+    return read_stored(spark, schema, quarantine).select("fetch_id", "seq", *ENVELOPE_COLUMNS)

@@ -147,3 +147,35 @@ def test_start_applies_to_records_and_to_channels_that_were_empty(spark):
     write_fetches(spark, f"{run}/log", SECOND)  # channel c was empty and gets a message from before the start
     run_connector(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
     assert sorted(r.timetoken for r in read_sink(spark, f"{run}/sink").collect()) == [106, 110, 120, 130]
+
+
+def test_late_and_tokenless_fetches_arrive(spark):
+    run = work_dir(spark, "test-late")
+    options = {**OPTIONS, "path": f"{run}/log"}
+    write_fetches(spark, f"{run}/log", FIRST)
+    run_connector(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
+    late = [(8, "Source1", 1, 0, "a", 90, "p", "late", None), (9, "Source1", 1, 0, "a", None, "p", "no token", None)]
+    write_fetches(spark, f"{run}/log", late)
+    run_connector(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
+    assert envelopes(read_sink(spark, f"{run}/sink")) == delivered(FIRST + late)
+    assert sorted(r.fetch_id for r in read_quarantine(spark, f"{run}/q").collect()) == [2, 9]
+
+
+def test_latest_start_applies_to_records_after_restarts(spark):
+    run = work_dir(spark, "test-latest")
+    options = {**OPTIONS, "path": f"{run}/log", "start": "latest"}
+    write_fetches(spark, f"{run}/log", FIRST)
+    run_connector(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
+    for fetch, tokens in ((6, (115, 125)), (7, (119, 135))):  # both begin before the head of channel a, 120
+        rows = [(fetch, "Source1", 1, seq, "a", token, "p", "x", None) for seq, token in enumerate(tokens)]
+        write_fetches(spark, f"{run}/log", rows)
+        run_connector(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
+    assert sorted(r.timetoken for r in read_sink(spark, f"{run}/sink").collect()) == [125, 135]
+
+
+def test_attempts_of_a_fetch_may_lie_in_several_files(spark):
+    run = work_dir(spark, "test-files")
+    for row in FIRST:
+        write_fetches(spark, f"{run}/log", [row])
+    run_connector(spark, {**OPTIONS, "path": f"{run}/log"}, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
+    assert envelopes(read_sink(spark, f"{run}/sink")) == delivered(FIRST)
