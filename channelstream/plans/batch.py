@@ -3,7 +3,7 @@
 Each job takes a session and the folder holding the stored tables
 (``channel_log``, ``group_members``, ``source_configs``, ``source_offsets``,
 ``transport_fetches``) and returns a lazy DataFrame; nothing runs until the
-caller acts on it. Parameters default to a typical operator's request and can
+caller acts on it, except in ``commit_offsets``, which writes. Parameters default to a typical operator's request and can
 be overridden.
 """
 
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.cipher import encrypt_payloads
 from ..functions.timetoken import event_time, with_timetoken
-from ..operators import activity, configs, fetches, groups, lineage, offsets
+from ..operators import activity, configs, fetches, groups, lineage, monitoring, offsets
 from ..operators.envelope import after_filter, envelope_where, range_filter, select_channels, to_envelope
-from ..schema import ENVELOPE_COLUMNS
+from ..schema import ENVELOPE_COLUMNS, OFFSETS
+from ..session import read_stored, work_dir
 from ..sources.log import read_table, subscribe, table_path
 
 
@@ -230,11 +231,40 @@ FROM merged"""
 )
 
 
-def commit_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The offset table after consuming the log: advanced and newly subscribed positions."""
-    history = read_table(spark, tables_dir, "source_offsets")
+def commit_offsets(spark: SparkSession, tables_dir: str, commits: str | None = None) -> DataFrame:
+    """The offset table after consuming the log: advanced and newly subscribed positions.
+
+    Changed positions are appended as commits to the folder ``commits`` (a new one by
+    default), which continues the stored history: a second run on it commits nothing new.
+    """
+    run = work_dir(spark, "offsets")
+    commits = commits or f"{run}/commits"
+    history = read_table(spark, tables_dir, "source_offsets").unionByName(read_stored(spark, OFFSETS, commits))
     subscriptions = configs.valid_sources(read_table(spark, tables_dir, "source_configs"))
-    return offsets.merge_positions(offsets.latest_offsets(history), subscriptions, _log(spark, tables_dir))
+    merged = offsets.merge_positions(offsets.latest_offsets(history), subscriptions, _log(spark, tables_dir))
+    merged.write.parquet(f"{run}/positions")
+    merged = spark.read.schema(merged.schema).parquet(f"{run}/positions")
+    offsets.append_commits(offsets.new_commits(history, merged), commits)
+    return merged
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def publisher_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.publisher_first_seen(_log(spark, tables_dir))
+
+
+def offset_lag_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.offset_lag_time(_log(spark, tables_dir), read_table(spark, tables_dir, "source_offsets"))
+
+
+def traffic_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.traffic_spikes(_log(spark, tables_dir))
+
+
+def channel_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.channel_throughput(_log(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- connector fetch records

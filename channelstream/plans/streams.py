@@ -22,8 +22,6 @@ from ..streaming.windows import (
     await_query,
     read_latest_snapshot,
     start_minute_counts,
-    start_watermarked_minute_counts,
-    stream_dedupe,
 )
 
 LOG_FILE = "channel_log.parquet"
@@ -73,23 +71,6 @@ def channel_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def watermarked_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-channel one-minute counts emitted as windows close under a ten-minute watermark."""
-    run = work_dir(spark, "watermarked")
-    await_query(start_watermarked_minute_counts(_log_stream(spark, tables_dir), f"{run}/sink", f"{run}/checkpoint"))
-    return spark.read.schema(
-        "channel string, window_start timestamp, window_end timestamp, n_messages bigint"
-    ).parquet(f"{run}/sink")
-
-
-def stream_dedupe_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Redelivered messages dropped in a running stream with watermark-bounded state."""
-    run = work_dir(spark, "dedupe")
-    query = start_landing(stream_dedupe(_log_stream(spark, tables_dir)), f"{run}/sink", f"{run}/checkpoint", "dedupe")
-    await_query(query)
-    return read_landed(spark, f"{run}/sink")
-
-
 # Options of a plain source: linear reconnection, five attempts, no proxy.
 BASE_CONNECTOR_OPTIONS = {
     "referenceName": "Source1",

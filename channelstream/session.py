@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class NoCheckpointDir(RuntimeError):
@@ -34,7 +35,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/channelstream/{name}-{uuid.uuid4().hex}"
 
 
-def read_stored(spark: SparkSession, schema: str, path: str) -> DataFrame:
+def read_stored(spark: SparkSession, schema: str | StructType, path: str) -> DataFrame:
     """Parquet files below ``path``; no rows when there is no such folder yet."""
     try:
         return spark.read.schema(schema).parquet(path)

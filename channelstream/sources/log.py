@@ -14,30 +14,35 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.channels import parse_channel_list
 from ..operators.envelope import to_envelope
 from ..schema import CONFIGS, ENVELOPE_READ, FETCHES, LOG, MEMBERS, OFFSETS
 
-# Partition column of a landed folder: a fixed number of channel-hash
-# directories. Every channel lives in exactly one directory, so a channel
-# selection prunes to the directories of its channels, while the number of
-# directories and files stays bounded however many channels exist. The exact
-# channel stays in the data files (directory names could not tell "" from null
-# and would read "007" back as a number).
+# Partition column of a landed folder: one directory for each channel, so a selection
+# reads the directories of its channels only. The exact channel stays in the data files.
 CHANNEL_KEY = "channel_key"
-CHANNEL_DIRECTORIES = 64
+
+# Longest directory name made from a channel's own; file systems end at 255.
+LONGEST_NAME = 200
 
 # What ``subscribe`` reads: the envelope, plus the directory key of a landed
 # folder (declared so Spark does not infer it; simply null when the folder is
 # not partitioned).
-SUBSCRIBE_READ = StructType(ENVELOPE_READ.fields + [StructField(CHANNEL_KEY, IntegerType(), True)])
+SUBSCRIBE_READ = StructType(ENVELOPE_READ.fields + [StructField(CHANNEL_KEY, StringType(), True)])
 
 
 def channel_directory(channel: Column) -> Column:
-    """The landed directory of a channel: a stable hash of its exact value."""
-    return F.pmod(F.xxhash64(channel), F.lit(CHANNEL_DIRECTORIES)).cast("int")
+    """The landed directory of a channel: its name URL-encoded, or a digest of a very long one."""
+    name = F.url_encode(channel)
+    stored = F.length(F.replace(name, F.lit("%"), F.lit("%25")))  # as Spark escapes it once more
+    return (
+        F.when(channel.isNull(), "none")
+        .when(stored <= LONGEST_NAME, F.concat(F.lit("name-"), name))
+        .otherwise(F.concat(F.lit("digest-"), F.sha2(channel, 256)))
+    )
+
 
 # Stored tables of a deployment and their layouts.
 TABLES = {

@@ -1,8 +1,7 @@
 """Durable landing and checkpointed ingest.
 
-Landing writes envelopes as Parquet partitioned by channel (into a bounded
-number of channel-hash directories, see ``sources.log.CHANNEL_KEY``),
-append-only. A landed folder is valid input for ``subscribe``.
+Landing writes envelopes as Parquet partitioned by channel, append-only. Rows are
+gathered by channel first, so a quiet channel gets one file and a busy one several. A landed folder is valid input for ``subscribe``.
 
 Ingest runs a Structured Streaming query from a message folder into a landed
 folder. Spark's file source and file sink keep their progress in the
@@ -35,7 +34,8 @@ class StreamSinkFolder(RuntimeError):
 
 
 def _with_key(df: DataFrame) -> DataFrame:
-    return df.select(*ENVELOPE_COLUMNS, channel_directory(F.col("channel")).alias(CHANNEL_KEY))
+    keyed = df.select(*ENVELOPE_COLUMNS, channel_directory(F.col("channel")).alias(CHANNEL_KEY))
+    return keyed.hint("rebalance", CHANNEL_KEY)
 
 
 def _is_stream_sink(spark: SparkSession, path: str) -> bool:

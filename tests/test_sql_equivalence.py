@@ -2,7 +2,7 @@
 
 import pytest
 
-from channelstream.operators import activity, configs, fetches, groups, lineage, offsets
+from channelstream.operators import activity, configs, fetches, groups, lineage, monitoring, offsets
 from channelstream.plans import batch, streams
 
 from .conftest import assert_same, data_dir, duck
@@ -42,6 +42,10 @@ CASES = {
     "offset_backlog": (batch.offset_backlog, offsets.OFFSET_BACKLOG_SQL),
     "commit_offsets": (batch.commit_offsets, batch.COMMIT_OFFSETS_SQL),
     "quarantine_report": (batch.quarantine_report, fetches.QUARANTINE_REPORT_SQL),
+    "publisher_first_seen": (batch.publisher_first_seen, monitoring.PUBLISHER_FIRST_SEEN_SQL),
+    "offset_lag_time": (batch.offset_lag_time, monitoring.OFFSET_LAG_TIME_SQL),
+    "traffic_spikes": (batch.traffic_spikes, monitoring.TRAFFIC_SPIKES_SQL),
+    "channel_throughput": (batch.channel_throughput, monitoring.CHANNEL_THROUGHPUT_SQL),
     "delivered_fetches": (batch.delivered_fetches, fetches.CONNECTOR_STREAM_SQL),
 }
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from channelstream.operators.activity import dedupe_redeliveries
 from channelstream.schema import ENVELOPE_COLUMNS
 from channelstream.session import work_dir
-from channelstream.sources.log import read_table, subscribe
+from channelstream.sources.log import CHANNEL_KEY, read_messages, read_table, subscribe
 from channelstream.streaming.ingest import StreamSinkFolder, ingest, ingest_lineage, land, read_landed, start_landing
 from channelstream.streaming.windows import await_query, stream_dedupe
 
@@ -88,11 +88,30 @@ def test_ingest_restart_lands_each_row_once(spark):
     assert lineage.agg(F.sum("n_messages")).first()[0] == log.count()
 
 
-def test_stream_dedupe_single_batch_is_exact(spark):
+@pytest.mark.parametrize("batches", [1, 4])
+def test_stream_dedupe_is_exact(spark, batches):
     run = work_dir(spark, "test-dedupe")
     d = data_dir("odd")
-    await_query(start_landing(stream_dedupe(subscribe(spark, d, file_name="channel_log.parquet")),
-                              f"{run}/sink", f"{run}/ckpt"))
+    log = read_table(spark, d, "channel_log")
+    days = sorted(r[0] for r in log.select(F.to_date("received_at")).distinct().collect())
+    for i in range(batches):
+        log.where(F.to_date("received_at").isin(days[i * len(days) // batches : (i + 1) * len(days) // batches])).coalesce(
+            1).write.mode("append").parquet(f"{run}/log")
+    stream = read_messages(spark, f"{run}/log", streaming=True, max_files_per_trigger=1)
+    await_query(start_landing(stream_dedupe(stream), f"{run}/sink", f"{run}/ckpt"))
     got = multiset(read_landed(spark, f"{run}/sink"))
     expected = Counter(tuple(r)[:5] for r in dedupe_redeliveries(read_table(spark, d, "channel_log")).collect())
     assert got == Counter({k: 1 for k in expected})
+
+
+def test_each_channel_has_its_directory(spark):
+    run = work_dir(spark, "test-channels")
+    names = ["é" * 300, "a=b%/c", "", None, "007", "A", "a", "hot"]
+    rows = spark.createDataFrame([(n, 1) for n in names], "channel string, timetoken bigint")
+    rows = rows.selectExpr("channel", "timetoken", "'p' AS publisher", "'x' AS payload", "'' AS subscription")
+    land(rows.repartition(4), f"{run}/landed")
+    landed = spark.read.parquet(f"{run}/landed")
+    assert landed.select(CHANNEL_KEY).distinct().count() == len(names) == len(landed.inputFiles())
+    assert {r.channel for r in read_landed(spark, f"{run}/landed").collect()} == set(names)
+    for name in names[:2]:
+        assert [r.channel for r in subscribe(spark, f"{run}/landed", [name], streaming=False).collect()] == [name]
