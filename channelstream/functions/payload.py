@@ -33,47 +33,81 @@ _TOKEN = re.compile(
 )
 
 
-def _is_deep_json_object(text: str) -> bool:
-    """The same test without recursion, for texts nested too deeply for the parser."""
-    open_marks, wanted, at, text = [], "value", 0, text.rstrip(JSON_WHITESPACE)
+class Number(str):
+    """A JSON number as written, so that it may have any length."""
+
+
+class Members(list):
+    """The (name, value) pairs of a JSON object in order, repeated names included."""
+
+
+def _load(text: str):
+    return json.loads(
+        text, parse_constant=_reject_constant, parse_int=Number, parse_float=Number, object_pairs_hook=Members
+    )
+
+
+def _load_deep(text: str):
+    """The same value without recursion, for texts nested too deeply for the parser."""
+    whole, text = [], text.rstrip(JSON_WHITESPACE)
+    open_values, names, wanted, at = [whole], [], "value", 0
     while at < len(text):
         token = _TOKEN.match(text, at)
         if token is None or wanted == "end":
-            return False
+            raise ValueError("not JSON")
         at, mark = token.end(), token["mark"]
-        if mark in ("{", "[") and wanted in ("value", "value or ]"):
-            open_marks.append(mark)
-            wanted = "key or }" if mark == "{" else "value or ]"
-        elif token["string"] and wanted in ("key", "key or }"):
+        if wanted in ("value", "value or ]") and mark in ("{", "[", None):
+            value = Members() if mark == "{" else [] if mark == "[" else _load(token["string"] or token["plain"])
+            parent = open_values[-1]
+            parent.append((names.pop(), value) if isinstance(parent, Members) else value)
+            if mark:
+                open_values.append(value)
+                wanted = "key or }" if mark == "{" else "value or ]"
+            else:
+                wanted = "more"
+        elif wanted in ("key", "key or }") and token["string"]:
+            names.append(_load(token["string"]))
             wanted = ":"
-        elif mark == ":" and wanted == ":":
+        elif wanted == ":" and mark == ":":
             wanted = "value"
-        elif mark == "," and wanted == "more":
-            wanted = "key" if open_marks[-1] == "{" else "value"
-        elif mark in ("}", "]"):
-            if wanted not in ("more", f"key or {mark}", f"value or {mark}") or open_marks.pop() != {"}": "{", "]": "["}[mark]:
-                return False
-            wanted = "more" if open_marks else "end"
-        elif mark is None and wanted in ("value", "value or ]") and open_marks:
+        elif wanted == "more" and mark == ",":
+            wanted = "key" if isinstance(open_values[-1], Members) else "value"
+        elif mark == ("}" if isinstance(open_values[-1], Members) else "]") and wanted in ("more", f"key or {mark}", f"value or {mark}"):
+            open_values.pop()
             wanted = "more"
         else:
-            return False
-    return wanted == "end" and text.lstrip(JSON_WHITESPACE).startswith("{")
-
-
-def _is_json_object(text: str) -> bool:
-    try:  # numbers stay texts, so they may have any length
-        value = json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
+            raise ValueError("not JSON")
+        if wanted == "more" and len(open_values) == 1:
+            wanted = "end"
+    if wanted != "end":
+        raise ValueError("not JSON")
+    return whole[0]
+
+
+def json_object(text: str | None) -> Members | None:
+    """The members of a text that is exactly one JSON object, else ``None``."""
+    if text is None:
+        return None
+    try:
+        value = _load(text)
     except ValueError:
-        return False
+        return None
     except RecursionError:
-        return _is_deep_json_object(text)
-    return isinstance(value, dict)
+        try:
+            value = _load_deep(text)
+        except ValueError:
+            return None
+    return value if isinstance(value, Members) else None
+
+
+def plain_text(text: str) -> str:
+    """A JSON string's value as storable text: half a surrogate pair becomes U+FFFD."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 @F.pandas_udf(BooleanType())
 def _json_object_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else _is_json_object(t)).astype("boolean")
+    return texts.map(lambda t: None if t is None else json_object(t) is not None).astype("boolean")
 
 
 def looks_like_object(payload: str | Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import ENVELOPE_COLUMNS, OFFSETS
+from ..session import read_stored
 
 CURRENT_OFFSETS_CTE = """
 current_offsets AS (
@@ -127,11 +128,14 @@ def merge_positions(current: DataFrame, subscriptions: DataFrame, log: DataFrame
 def new_commits(offsets: DataFrame, merged: DataFrame, committed_at=None) -> DataFrame:
     """Commit rows for the keys ``merge_positions`` marks as updated.
 
+    They are stamped now, or with the newest stored stamp if that lies ahead, so that
+    they become the current commits of their keys.
     Commit ids continue after the largest stored one and stay unique without a
     global sort (``monotonically_increasing_id`` is unique per row).
     """
     base = offsets.agg(F.coalesce(F.max("commit_id"), F.lit(0))).scalar()
-    stamp = F.current_timestamp() if committed_at is None else F.lit(committed_at).cast("timestamp")
+    newest = offsets.agg(F.max("committed_at")).scalar()
+    stamp = F.greatest(F.current_timestamp(), newest) if committed_at is None else F.lit(committed_at).cast("timestamp")
     rows = merged.where("updated").select(
         (base + F.lit(1) + F.monotonically_increasing_id()).alias("commit_id"),
         "reference_name",
@@ -145,3 +149,29 @@ def new_commits(offsets: DataFrame, merged: DataFrame, committed_at=None) -> Dat
 def append_commits(commits: DataFrame, path: str) -> None:
     """Append commit rows to the offset history (never rewriting earlier commits)."""
     commits.write.mode("append").parquet(path)
+
+
+DELIVERED = "reference_name string, channel string, timetoken bigint, publisher string, payload string, subscription string"
+
+
+def consume_cycle(log: DataFrame, history: str, delivered: str) -> DataFrame:
+    """Deliver to every source what lies beyond its positions, then commit how far it got.
+
+    Positions are read from the commits stored at ``history``. The messages, tagged with
+    their source, go to the new folder ``delivered``; only then are the new commits
+    appended, so a cycle that breaks off delivers again rather than losing messages.
+    Returns a row per new commit with the messages delivered. With nothing pending,
+    nothing is written.
+    """
+    spark = log.sparkSession
+    commits = spark.read.schema(OFFSETS).parquet(history)
+    pending = resume_from_offsets(log, commits)
+    if not pending.isEmpty():
+        pending.write.parquet(delivered)
+    reached = read_stored(spark, DELIVERED, delivered).groupBy("reference_name", "channel").agg(
+        F.max("timetoken").alias("last_timetoken"), F.count(F.lit(1)).alias("n_delivered")
+    )
+    new = new_commits(commits, reached.withColumn("updated", F.lit(True)))
+    if not new.isEmpty():
+        append_commits(new, history)
+    return reached

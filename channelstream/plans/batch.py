@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cipher import encrypt_payloads
 from ..functions.timetoken import event_time, with_timetoken
-from ..operators import activity, configs, fetches, groups, lineage, monitoring, offsets
+from ..operators import activity, configs, fetches, groups, lineage, monitoring, offsets, payloads
 from ..operators.envelope import after_filter, envelope_where, range_filter, select_channels, to_envelope
 from ..schema import ENVELOPE_COLUMNS, OFFSETS
 from ..session import read_stored, work_dir
@@ -267,6 +267,17 @@ def channel_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.channel_throughput(_log(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- what payloads hold
+
+
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.payload_fields(_log(spark, tables_dir))
+
+
+def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.order_lines(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- connector fetch records
 
 

@@ -17,6 +17,7 @@ from ..streaming.connector import read_sink, run_connector
 from ..schema import ENVELOPE_COLUMNS
 from ..session import work_dir
 from ..sources.log import read_table, subscribe, table_path
+from ..streaming.devices import read_device_status, start_device_status
 from ..streaming.ingest import land, read_landed, start_landing
 from ..streaming.windows import (
     await_query,
@@ -71,6 +72,13 @@ def channel_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def device_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's latest telemetry reading, kept by a stream over the log."""
+    run = work_dir(spark, "devices")
+    await_query(start_device_status(_log_stream(spark, tables_dir), f"{run}/devices", f"{run}/checkpoint"))
+    return read_device_status(spark, f"{run}/devices")
+
+
 # Options of a plain source: linear reconnection, five attempts, no proxy.
 BASE_CONNECTOR_OPTIONS = {
     "referenceName": "Source1",

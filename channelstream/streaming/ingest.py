@@ -9,6 +9,9 @@ checkpoint and the sink's commit log, so a query stopped at any point (or an
 executor lost mid-batch) resumes without losing or repeating a message, and a
 restart with nothing new adds nothing. Checkpoints and sinks must live in a
 folder shared by the cluster (see ``session.checkpoint_dir``).
+
+Given a lineage table, ingest numbers its runs and stores that number with each landed
+message, so what a run has read can be summed up exactly, whatever broke off before.
 """
 
 from __future__ import annotations
@@ -24,17 +27,24 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.cipher import decrypt_payloads
 from ..operators.lineage import lineage
 from ..schema import ENVELOPE_COLUMNS
+from ..session import read_stored
 from ..sources.log import CHANNEL_KEY, SUBSCRIBE_READ, channel_directory, subscribe
 
 STREAM_LOG = "_spark_metadata"
 
+# The run that landed a message, where runs are recorded.
+RUN = "landed_by_run"
+
+RUN_LINEAGE = "run int, reference_name string, channel string, n_messages bigint, min_timetoken bigint, max_timetoken bigint"
+
 
 class StreamSinkFolder(RuntimeError):
     """Raised when batch landing targets a folder owned by a streaming sink."""
 
 
 def _with_key(df: DataFrame) -> DataFrame:
-    keyed = df.select(*ENVELOPE_COLUMNS, channel_directory(F.col("channel")).alias(CHANNEL_KEY))
+    run = [RUN] if RUN in df.columns else []
+    keyed = df.select(*ENVELOPE_COLUMNS, *run, channel_directory(F.col("channel")).alias(CHANNEL_KEY))
     return keyed.hint("rebalance", CHANNEL_KEY)
 
 
@@ -105,20 +115,28 @@ def ingest(
     cipher_key: str | None = None,
     file_name: str | None = None,
     max_files_per_trigger: int | None = None,
+    lineage_path: str | None = None,
 ) -> IngestRun:
     """Consume everything new at ``source_path`` into ``sink_path`` and stop.
 
     Call again with the same ``checkpoint`` to resume. With ``cipher_key`` the
     payloads are decrypted before landing, and an undecryptable payload fails the
     run (nothing of that batch is committed, so a fixed rerun lands it once).
-    The query is named after the source, its lineage identity.
+    The query is named after the source, its lineage identity; with ``lineage_path``
+    the run's lineage is added to the table there.
     """
     stream = subscribe(spark, source_path, channels, start, True, file_name, max_files_per_trigger)
     stream = decrypt_payloads(stream, cipher_key, on_error="fail")
+    if lineage_path is not None:
+        runs = read_run_lineage(spark, lineage_path).where(F.col("reference_name") == reference_name)
+        run = (runs.agg(F.max("run")).first()[0] or 0) + 1
+        stream = stream.withColumn(RUN, F.lit(run))
     query = start_landing(stream, sink_path, checkpoint, query_name=reference_name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if lineage_path is not None:
+        record_run(spark, sink_path, lineage_path, reference_name, run)
     landed = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
     return IngestRun(str(query.id), str(query.runId), landed)
 
@@ -126,3 +144,17 @@ def ingest(
 def ingest_lineage(spark: SparkSession, sink_path: str, reference_name: str) -> DataFrame:
     """Per-channel lineage of everything a source has landed."""
     return lineage(read_landed(spark, sink_path), reference_name)
+
+
+def record_run(spark: SparkSession, sink_path: str, lineage_path: str, reference_name: str, run: int) -> None:
+    """Add to the lineage table what ``run`` has landed, by channel; one row without a channel if nothing."""
+    landed = read_stored(spark, f"channel string, timetoken bigint, {RUN} int", sink_path).where(F.col(RUN) == run)
+    record = lineage(landed, reference_name)
+    if landed.isEmpty():
+        record = spark.createDataFrame([(reference_name, None, 0, None, None)], record.schema)
+    record.select(F.lit(run).alias("run"), "*").write.mode("append").parquet(lineage_path)
+
+
+def read_run_lineage(spark: SparkSession, lineage_path: str) -> DataFrame:
+    """The lineage records of all runs; none before the first."""
+    return read_stored(spark, RUN_LINEAGE, lineage_path)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from channelstream.functions.payload import _is_deep_json_object, is_json_object, payload_kind
+from channelstream.functions.payload import Members, _load_deep, is_json_object, json_object, payload_kind
 
 CASES = [
     ('{"k": 1}', True),
@@ -39,4 +39,15 @@ def test_kinds(spark):
     ("{1: 2}", False), ('{"a": [}', False), ("{}{}", False), ("", False), ("}", False), ('{"a": [1 2]}', False),
 ])
 def test_check_without_recursion_agrees(text, expected):
-    assert _is_deep_json_object(text) == expected
+    try:
+        value = _load_deep(text)
+    except ValueError:
+        value = None
+    assert isinstance(value, Members) == expected
+    assert not expected or value == json_object(text)
+
+
+def test_length_and_depth_have_no_limit():
+    deep = '{"a": ' + "[" * 200_000 + "]" * 200_000 + ', "n": 1}'
+    assert [name for name, _ in json_object(deep)] == ["a", "n"]
+    assert json_object('{"n": ' + "7" * 5000 + "}") == [("n", "7" * 5000)]
