@@ -10,7 +10,7 @@ from channelstream.schema import ENVELOPE_COLUMNS
 from channelstream.session import work_dir
 from channelstream.sources.log import CHANNEL_KEY, read_messages, read_table, subscribe
 from channelstream.streaming.ingest import StreamSinkFolder, ingest, ingest_lineage, land, read_landed, start_landing
-from channelstream.streaming.windows import await_query, stream_dedupe
+from channelstream.streaming.windows import await_query, start_watermarked_minute_counts, stream_dedupe
 
 from .conftest import data_dir
 
@@ -115,3 +115,16 @@ def test_each_channel_has_its_directory(spark):
     assert {r.channel for r in read_landed(spark, f"{run}/landed").collect()} == set(names)
     for name in names[:2]:
         assert [r.channel for r in subscribe(spark, f"{run}/landed", [name], streaming=False).collect()] == [name]
+
+
+def test_closed_minutes_are_final_and_late_messages_dropped(spark):
+    run = work_dir(spark, "test-minutes")
+    minute = 600_000_000
+    arrivals = [[("a", 0), ("a", 1), (None, 2), ("a", 30 * minute)],
+                [("a", 5 * minute), ("a", 0), ("a", 25 * minute), ("a", 30 * minute + 1), ("a", 60 * minute)]]
+    for rows in arrivals:
+        messages = spark.createDataFrame(rows, "channel string, timetoken bigint")
+        messages.selectExpr("*", "'p' AS publisher", "'x' AS payload", "'' AS subscription").write.mode("append").parquet(f"{run}/log")
+        await_query(start_watermarked_minute_counts(subscribe(spark, f"{run}/log"), f"{run}/sink", f"{run}/ckpt"))
+    closed = spark.read.parquet(f"{run}/sink").selectExpr("channel", "unix_seconds(window_start) div 60", "n_messages")
+    assert multiset(closed) == Counter([("a", 0, 2), (None, 0, 1), ("a", 25, 1), ("a", 30, 2)])
