@@ -6,6 +6,10 @@ estimate, then the number of distinct words that a word follows, and at last the
 same pooled counts of both classes, so that rare expressions say little for
 either class. A text's score is the difference of its two log-likelihoods per
 word, put through a logistic curve that is fitted on documents neither model saw.
+
+Words and pairs are counted over all labelled documents; the driver gets the words
+and pairs that recur. The curve has three parameters and is fitted on a sample, in
+which each label weighs as much as it does among all labelled documents.
 """
 
 from __future__ import annotations
@@ -14,17 +18,21 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import bounded_runs, held_out, labelled_sample, read_table
+from .tables import bounded_runs, held_out, labelled_sample, read_table, written
 
-# Size of the training sample: documents of each label, and the longest ones taken.
+# The curve is fitted on so many documents of each label at most.
 DOCUMENTS_PER_LABEL = 6_000
-LONGEST_SAMPLED = 20_000
+
+# A document is labelled as a whole, so a very long one would fill its label's counts
+# with words that have no part in it: training reads so many characters of each.
+CHARS_READ = 20_000
 
 DISCOUNT = 3
 
@@ -45,6 +53,7 @@ RUN_CHARS = 4_000_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
+@lru_cache(REMEMBERED_WORDS)
 def plain_word(token: str) -> str:
     """A token in lower case without what is no letter at its ends or inside."""
     return _NOT_LETTERS.sub("", token).lower()
@@ -60,40 +69,43 @@ class ToxicityModel:
     offset: float = 0.0
 
 
-def kneser_ney(left, right, pairs: np.ndarray, shared: np.ndarray, pooled: np.ndarray):
+def kneser_ney(follows: np.ndarray, context: np.ndarray, own: np.ndarray, pairs: np.ndarray, shared: np.ndarray, pooled: np.ndarray):
     """Log-probabilities of one class, of ``pairs`` and of single words.
 
-    ``shared`` is the weight of backing off from each first word, ``pooled`` the
-    distribution that single words back off to; both come from the two classes together.
+    By word, ``follows`` is the number of distinct words before it and ``context`` how
+    often it comes first in a pair; ``own`` counts ``pairs``. ``shared`` is the weight
+    of backing off from each first word, ``pooled`` the distribution that single words
+    back off to; both come from the two classes together.
     """
     n = len(pooled)
-    seen, count = np.unique(left * n + right, return_counts=True)
-    follows = np.bincount(seen % n, minlength=n)
     kept = np.maximum(follows - DISCOUNT, 0)
     word = (kept + max(follows.sum() - kept.sum(), 1) * pooled) / max(follows.sum(), 1)
     word = word / word.sum()
-    pair = shared[pairs // n] * word[pairs % n]
-    if len(seen):
-        at = np.minimum(np.searchsorted(seen, pairs), len(seen) - 1)
-        own = np.where(seen[at] == pairs, np.maximum(count[at] - DISCOUNT, 0), 0)
-        pair = pair + own / np.maximum(np.bincount(left, minlength=n), 1)[pairs // n]
+    pair = shared[pairs // n] * word[pairs % n] + np.maximum(own - DISCOUNT, 0) / np.maximum(context, 1)[pairs // n]
     return np.log(pair), np.log(word)
 
 
-class ToxicityScorer:
-    """Applies a model, remembering which number each written token has."""
+class Numbering:
+    """Numbers of written tokens in a vocabulary, remembered."""
 
-    def __init__(self, model: ToxicityModel):
-        self.model, self.known = model, {}
+    def __init__(self, vocabulary: dict[str, int]):
+        self.vocabulary, self.known = vocabulary, {}
 
-    def numbers(self, tokens: list[str]) -> np.ndarray:
-        known, vocabulary = self.known, self.model.vocabulary
+    def __call__(self, tokens: list[str]) -> np.ndarray:
+        known = self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         for t in set(tokens).difference(known):
-            known[t] = vocabulary.get(plain_word(t), 0)
+            known[t] = self.vocabulary.get(plain_word(t), 0)
         return np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
 
+
+class ToxicityScorer:
+    """Applies a model, remembering which number each written token has."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model, self.numbers = model, Numbering(model.vocabulary)
+
     def gains(self, texts: list[str]) -> np.ndarray:
         """Log-likelihood ratio per word, of each whole text and of its most toxic passage."""
         m = self.model
@@ -120,51 +132,125 @@ class ToxicityScorer:
         return 1 / (1 + np.exp(-np.clip(self.gains(texts) @ self.model.slopes + self.model.offset, -50, 50)))
 
 
-def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Estimate both models on four of five texts and the curve on the fifth."""
-    split = [[plain_word(t) for t in text.split()] for text in texts]
-    fitted = [i for i in range(len(texts)) if i % 5]
-    spread = Counter(w for i in fitted for w in set(split[i]))
-    vocabulary = {w: k for k, w in enumerate(sorted(w for w, n in spread.items() if n >= LEAST_DOCUMENTS and w), 1)}
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, toxic`` of all labelled documents that are not held out.
+
+    Every fifth one in the order of ids is ``aside``, for the curve.
+    """
+    marked = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # within the partition
+    order = F.col("doc_id").cast("string")
+    marked = marked.repartitionByRange(order).sortWithinPartitions(order).withColumn("aside", place % 5 == 0)
+    texts = docs.where(~held_out(F.col("doc_id")) & (F.length("text") > 0)).select(
+        "doc_id", F.substring("text", 1, CHARS_READ).alias("text"))
+    return texts.join(marked, "doc_id")
+
+
+def recurring_words(texts: DataFrame) -> dict[str, int]:
+    """The words that enough documents hold, numbered from 1."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in batch.column("text").to_pylist():
+                found.update({plain_word(t) for t in set(text.split())})
+            yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
+
+    counts = texts.select("text").mapInArrow(spread, "word string, n long").where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
+    words = counts.where(F.col("n") >= LEAST_DOCUMENTS).select("word").toArrow()["word"].to_pylist()
+    return {w: k for k, w in enumerate(sorted(words), 1)}
+
+
+def pair_counts(texts: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
+    """``first, second, ordinary, hostile``: how often each label's documents hold a pair of numbered words."""
+    shared, n = texts.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = Numbering(shared.value)
+        for batch in batches:
+            held, toxic = batch.column("text").to_pylist(), batch.column("toxic").to_pylist()
+            for begin, end in bounded_runs(held, RUN_CHARS):
+                codes = []
+                for text, label in zip(held[begin:end], toxic[begin:end]):
+                    row = numbers(text.split())
+                    codes.append((np.append(0, row[:-1])[: len(row)] * n + row) * 2 + label)
+                seen, times = np.unique(np.concatenate(codes), return_counts=True)
+                pair, label = seen // 2, seen % 2
+                yield pa.RecordBatch.from_pydict({
+                    "first": pa.array(pair // n), "second": pa.array(pair % n),
+                    "ordinary": pa.array(times * (1 - label)), "hostile": pa.array(times * label),
+                })
+
+    found = texts.select("text", "toxic").mapInArrow(count, "first long, second long, ordinary long, hostile long")
+    return found.groupBy("first", "second").agg(F.sum("ordinary").alias("ordinary"), F.sum("hostile").alias("hostile"))
+
+
+def by_word(counts: DataFrame, n: int) -> list[np.ndarray]:
+    """The columns after the first, a word's number, as arrays over all ``n`` numbers."""
+    table = counts.toArrow()
+    out = [np.zeros(n, np.int64) for _ in table.column_names[1:]]
+    for values, name in zip(out, table.column_names[1:]):
+        values[table.column(0).to_numpy()] = table[name].to_numpy()
+    return out
+
+
+def estimate(texts: DataFrame) -> ToxicityModel:
+    """Both language models, from all of ``texts``."""
+    vocabulary = recurring_words(texts)
     n = len(vocabulary) + 1
-    sides = {}
-    for label in (0, 1):
-        rows = [np.array([0] + [vocabulary.get(w, 0) for w in split[i]]) for i in fitted if toxic[i] == label]
-        sides[label] = [np.concatenate([r[cut] for r in rows] or [np.zeros(0, np.int64)]).astype(np.int64)
-                        for cut in (slice(None, -1), slice(1, None))]
-    left, right = (np.concatenate([sides[0][k], sides[1][k]]) for k in (0, 1))
-    seen, count = np.unique(left * n + right, return_counts=True)
-    pooled = np.bincount(seen % n, minlength=n) + 1.0
-    context = np.maximum(np.bincount(left, minlength=n), 1)
-    shared = np.clip(DISCOUNT * np.bincount(seen // n, minlength=n) / context, 1e-3, 1.0)
-    smaller = min(len(sides[0][0]), len(sides[1][0])) / max(len(left), 1)
-    pairs = seen[count * smaller >= LEAST_EXPECTED]
-    ordinary, hostile = (kneser_ney(*sides[label], pairs, shared, pooled / pooled.sum()) for label in (0, 1))
-    model = ToxicityModel(vocabulary, pairs, hostile[0] - ordinary[0], hostile[1] - ordinary[1])
-    checked = [i for i in range(len(texts)) if i % 5 == 0]
-    return fit_curve(model, [texts[i] for i in checked], np.array([toxic[i] for i in checked]))
-
-
-def fit_curve(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Logistic regression on the gain per word, by Newton's method with a little shrinkage."""
-    x = np.column_stack([ToxicityScorer(model).gains(texts), np.ones(len(texts))])
+    counts = written(pair_counts(texts, vocabulary), "word-pairs")
+    *context, rights = by_word(counts.groupBy("first").agg(F.sum("ordinary"), F.sum("hostile"), F.count("*").alias("rights")), n)
+    *follows, lefts = by_word(counts.groupBy("second").agg(
+        F.count_if(F.col("ordinary") > 0), F.count_if(F.col("hostile") > 0), F.count("*").alias("lefts")), n)
+    total = context[0] + context[1]
+    pooled = lefts + 1.0
+    shared = np.clip(DISCOUNT * rights / np.maximum(total, 1), 1e-3, 1.0)
+    smaller = min(int(c.sum()) for c in context) / max(int(total.sum()), 1)
+    often = counts.where((F.col("ordinary") + F.col("hostile")) * F.lit(smaller) >= LEAST_EXPECTED).toArrow()
+    pairs = often["first"].to_numpy() * n + often["second"].to_numpy()
+    order = np.argsort(pairs)
+    ordinary, hostile = (
+        kneser_ney(follows[k], context[k], often[name].to_numpy()[order], pairs[order], shared, pooled / pooled.sum())
+        for k, name in enumerate(("ordinary", "hostile"))
+    )
+    return ToxicityModel(vocabulary, pairs[order], hostile[0] - ordinary[0], hostile[1] - ordinary[1])
+
+
+def fit_curve(model: ToxicityModel, gains: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
+    """Logistic regression on the gain per word of weighted texts, by Newton's method with a little shrinkage."""
+    x = np.column_stack([gains, np.ones(len(gains))])
     scale = np.maximum(np.abs(x).max(axis=0, initial=0), 1e-9)
     x, w = x / scale, np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3)
-        w = w - np.linalg.solve(hessian, x.T @ (p - toxic) + 0.01 * w)
+        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3)
+        w = w - np.linalg.solve(hessian, x.T @ (weight * (p - toxic)) + 0.01 * w)
     model.slopes, model.offset = w[:2] / scale[:2], float(w[2] / scale[2])
     return model
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> ToxicityModel:
-    """Train on labelled documents that are not held out: a bounded sample of each label."""
-    marked = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    chosen = F.broadcast(labelled_sample(marked, "toxic", per_label))  # bounded by the sample's size
-    texts = docs.where(F.length("text").between(1, LONGEST_SAMPLED)).select("doc_id", "text")
-    rows = sorted(texts.join(chosen, "doc_id").collect(), key=lambda r: (str(r.doc_id), r.text))
-    return train([r.text for r in rows], [r.toxic for r in rows])
+    """Train on all labelled documents that are not held out; the curve on ``per_label`` of each label at most."""
+    texts = written(labelled_texts(docs, labels), "labelled")
+    model = estimate(texts.where("NOT aside"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = ToxicityScorer(shared.value)
+        for batch in batches:
+            held = batch.column("text").to_pylist()
+            found = np.concatenate([scorer.gains(held[b:e]) for b, e in bounded_runs(held, RUN_CHARS)] or [np.zeros((0, 2))])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *map(pa.array, found.T.copy())], ["toxic", "whole", "passage"])
+
+    aside = texts.where("aside")
+    full = {r["toxic"]: r["count"] for r in aside.groupBy("toxic").count().collect()}
+    sample = labelled_sample(aside, "toxic", per_label).select("text", "toxic")
+    rows = sample.mapInArrow(gains, "toxic int, whole double, passage double").toArrow()
+    toxic, whole, passage = (rows[c].to_numpy() for c in ("toxic", "whole", "passage"))
+    order = np.lexsort((passage, whole, toxic))  # sums do not depend on how rows arrive
+    drawn = np.bincount(toxic, minlength=2)
+    weight = np.array([full.get(k, 0) / max(drawn[k], 1) for k in (0, 1)])[toxic]
+    return fit_curve(model, np.column_stack([whole, passage])[order], toxic[order], weight[order])
 
 
 _scorers: dict[int, ToxicityScorer] = {}

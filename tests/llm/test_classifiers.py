@@ -69,3 +69,15 @@ def test_odd_texts_get_a_toxicity_score(spark):
     assert len(rows) == 63 and all(0 <= r.score <= 1 for r in rows.values())
     assert rows[63].predicted == 1 and rows[61].score == rows[62].score < rows[63].score
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0))).count() == 63
+
+
+def test_a_smaller_sample_changes_neither_the_level_of_scores_nor_the_words_counted(spark):
+    words = "red green blue black white grey brown pink".split()  # invented texts that tell nothing of their label
+    rows = [(i, " ".join(words[(i * k + i // 7) % 8] for k in (1, 3, 5, 7)), int(i % 10 == 0)) for i in range(6000)]
+    rows += [(i, "seldom seen", 0) for i in range(6000, 6030)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    models = [toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), n) for n in (60, 6000)]
+    assert all(set(m.vocabulary) == {*words, "seldom", "seen"} for m in models)
+    for model in models:
+        scores = [r.score for r in toxicity.score_toxicity(docs.where("doc_id < 6000"), model).collect()]
+        assert 0.05 < np.mean(scores) < 0.2  # one in ten is toxic
