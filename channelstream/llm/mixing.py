@@ -1,25 +1,29 @@
 """Interleave the sources of a corpus to target weights, in DataFrame functions only.
 
 Each source's documents are put in a random but repeatable order and cut into
-blocks of about equal size. Blocks take turns in cycles; a source has a fixed
-number of blocks in each cycle, its weight. Within a cycle blocks are scheduled
-as in Pfair scheduling: block ``j`` of a source with ``m`` of ``M`` slots may run
-from slot ``floor(j M / m)`` and must have run by ``ceil((j + 1) M / m)``, and each
-slot takes the released block with the earliest deadline. So at every slot each
-source is less than one block from its exact share.
-
-Every document is used once. A source's last blocks are spread over the cycle in
-which it runs out; from then on, those left share the slots by their weights. The order of a cycle depends on the numbers of blocks alone and
-changes only when a source runs out, so the few different cycles are worked out
-once and applied to all blocks by a join.
+blocks of about equal size. The ideal mixture is a flow in which every source
+advances by its weight at any time; a source that runs out leaves its share to the
+others, by their weights. Blocks are scheduled as in Pfair scheduling: a block may
+run from the slot in which its part of the flow begins and must have run by the end
+of the slot in which that ends, and each slot takes the released block with the
+earliest deadline. So at every slot, however many there are, each source is less
+than one block from its exact share.
+
+Every document is used once. The order depends on the numbers of blocks and the
+weights alone. It is worked out once, with some tens of bytes for each block,
+and applied to the documents by a join.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping
+from array import array
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,47 +31,57 @@ from .tables import read_table
 
 BLOCK_BYTES = 1 << 20
 
-# Slots of a full cycle; weights are rounded to this many parts, one at least.
-CYCLE_SLOTS = 240
-
-# Sources a mixture may have: the table of cycles has up to
-# (2 * sources + 1) * (CYCLE_SLOTS + sources) rows.
-MOST_SOURCES = 1000
+# Weights are whole numbers of such parts, so that the schedule is exact; rounding
+# to them moves no block in a corpus of fewer blocks.
+WEIGHT_PARTS = 1 << 48
 
 # Default weights follow a source's size to this power, which favours small sources.
 TEMPERATURE = 0.5
 
 
-def cycle_order(blocks: Mapping[str, int]) -> list[tuple[str, int]]:
-    """Which block (source, number within the cycle) each slot of a cycle takes."""
-    total = sum(blocks.values())
-    releases = sorted((j * total // m, -(-(j + 1) * total // m), source, j) for source, m in blocks.items() for j in range(m))
-    order, ready, at = [], [], 0
-    for slot in range(total):
-        while at < total and releases[at][0] <= slot:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
+def block_order(blocks: Mapping[str, int], weights: Mapping[str, int]) -> Iterator[tuple[str, int]]:
+    """Which block (source, number within the source) each slot takes.
+
+    ``blocks`` and ``weights`` are positive whole numbers.
+    """
+    # The flow's progress for a weight of one, in whole units fine enough to tell all points apart.
+    unit = max(weights.values(), default=1) ** 2 * 2
+    ends = sorted((n * unit // weights[s], s) for s, n in blocks.items())
+    points, finished, active = [e for e, _ in ends], [0], [sum(weights[s] for s in blocks)]
+    for _, s in ends:
+        finished.append(finished[-1] + blocks[s])
+        active.append(active[-1] - weights[s])
+
+    def reached(source: str, n: int) -> tuple[int, int]:
+        """The time at which the flow has brought ``n`` blocks of a source, rounded down and up."""
+        gone = bisect_right(points, n * unit // weights[source])
+        flowing = n * active[gone]
+        return finished[gone] + flowing // weights[source], finished[gone] - -flowing // weights[source]
+
+    # One block of each source is in play: the next one is released when it has run, or later.
+    waiting, ready = [(0, s, 0) for s in sorted(blocks)], []
+    for slot in range(finished[-1]):
+        while waiting and waiting[0][0] <= slot:
+            _, source, j = heapq.heappop(waiting)
+            heapq.heappush(ready, (reached(source, j + 1)[1], source, j))
         _, source, j = heapq.heappop(ready)
-        order.append((source, j))
-    return order
+        yield source, j
+        if j + 1 < blocks[source]:
+            heapq.heappush(waiting, (reached(source, j + 1)[0], source, j + 1))
 
 
-def cycles(per_cycle: Mapping[str, int], available: Mapping[str, int]) -> tuple[list[int], list[tuple[int, str, int, int, int]]]:
-    """When the order changes, and the slots of each order.
-
-    Returns the numbers of the cycles from which a new order holds, and rows of
-    (order, source, block in the cycle, slot in its first cycle, slots of a cycle).
-    """
-    changes = {0}
-    for source, m in per_cycle.items():
-        changes |= {available[source] // m, -(-available[source] // m)}
-    begins, rows, start = sorted(changes), [], 0
-    for k, (first, after) in enumerate(zip(begins, begins[1:])):
-        blocks = {s: min(m, available[s] - first * m) for s, m in per_cycle.items() if available[s] > first * m}
-        order = cycle_order(blocks)
-        rows += [(k, source, j, start + slot, len(order)) for slot, (source, j) in enumerate(order)]
-        start += len(order) * (after - first)
-    return begins, rows
+def slot_table(spark: SparkSession, blocks: Mapping[str, int], weights: Mapping[str, int]) -> DataFrame:
+    """``_source, source_block, slot`` of all blocks."""
+    names = sorted(blocks)
+    number = {s: i for i, s in enumerate(names)}
+    taken, block = array("i"), array("q")
+    for source, j in block_order(blocks, weights):
+        taken.append(number[source])
+        block.append(j)
+    sources = pa.DictionaryArray.from_arrays(np.array(taken, np.int32), pa.array(names, pa.string()))
+    return spark.createDataFrame(pa.table({
+        "_source": sources.cast(pa.string()), "source_block": np.array(block, np.int64), "slot": np.arange(len(taken)),
+    }))
 
 
 def mix(
@@ -87,15 +101,13 @@ def mix(
         "_source": named, "_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
         "_drawn": F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")),
     })
-    totals = rows.groupBy("_source").agg(F.sum("_bytes").alias("size"), F.count("*").alias("n")).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"a mixture has at most {MOST_SOURCES} sources")
+    totals = rows.groupBy("_source").agg(F.sum("_bytes").alias("size"), F.count("*").alias("n")).collect()
     sizes = {r["_source"]: r["size"] for r in totals}
     given = {"null" if s is None else f"={s}": w for s, w in (weights or {}).items()}
     wanted = {s: given.get(s, max(size, 1) ** TEMPERATURE) for s, size in sizes.items()}
-    per_cycle = {s: max(1, round(CYCLE_SLOTS * w / sum(wanted.values()))) for s, w in wanted.items()}
-    available = {s: size // block_bytes + 1 for s, size in sizes.items()}
-    begins, slots = cycles(per_cycle, available)
+    total = sum(wanted.values())
+    parts = {s: max(1, round(WEIGHT_PARTS * (w / sum(wanted.values())))) for s, w in wanted.items()}
+    slots = slot_table(spark, {s: size // block_bytes + 1 for s, size in sizes.items()}, parts)
 
     # A running total in two steps: slices of a source, then documents of a slice.
     slices = math.isqrt(sum(r["n"] for r in totals)) + 1
@@ -108,19 +120,8 @@ def mix(
         "source_block", F.floor((F.col("_before") + F.coalesce(F.sum("_bytes").over(within), F.lit(0))) / block_bytes)
     )
 
-    table = spark.createDataFrame(
-        slots or [(0, "", 0, 0, 0)], "_order long, _source string, _j long, _first long, _length long"
-    )
-    share = spark.createDataFrame(list(per_cycle.items()) or [("", 1)], "_source string, _m long")
-    placed = rows.join(F.broadcast(share), "_source").withColumns({
-        "_cycle": F.expr("source_block div _m"), "_j": F.col("source_block") % F.col("_m"),
-    })
-    changes = F.array(*map(F.lit, begins))
-    placed = placed.withColumn("_order", F.size(F.filter(changes, lambda b: b <= F.col("_cycle"))).cast("long") - 1)
-    placed = placed.withColumn("_since", F.col("_cycle") - F.element_at(changes, (F.col("_order") + 1).cast("int")))
-    placed = placed.join(F.broadcast(table), ["_order", "_source", "_j"])  # bounded, see MOST_SOURCES
     kept = [c for c in docs.columns if c not in ("source_block", "slot")]
-    return placed.select(*kept, "source_block", (F.col("_first") + F.col("_since") * F.col("_length")).alias("slot"))
+    return rows.join(slots, ["_source", "source_block"]).select(*kept, "source_block", "slot")
 
 
 def mixture_order(spark: SparkSession, tables_dir: str) -> DataFrame:
