@@ -1,7 +1,8 @@
 """From raw documents to a mixed, encoded training corpus.
 
 Each stage takes the documents that the stage before it kept and returns those to
-go on with, in the columns of ``documents``; the last one adds the token ids.
+go on with, in the columns of ``documents``; mixing adds ``slot``, by which the
+mixture is read in order, and the last stage the token ids.
 Stages are written to the shared work folder in between, so each starts from a
 stored table.
 """
@@ -40,9 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put all documents in the order of the mixture, so that files read in order hold every source to weight."""
+    """Add each document's ``slot`` in the mixture, and store documents in that order.
+
+    A reader of several files may take them in any order, so the order is kept in the column.
+    """
     order = ["slot", F.xxhash64(F.col("doc_id"))]
-    return mix(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    columns = [c for c in docs.columns if c != "slot"]
+    return mix(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(*columns, "slot")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

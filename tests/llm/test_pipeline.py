@@ -4,6 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from channelstream.llm.mixing import mix
 from channelstream.llm.tables import written
 
 
@@ -34,3 +35,17 @@ def test_empty_corpus(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_encoded_documents_keep_the_order_of_the_mixture(spark):
+    """Also when the mixture's files differ in size and are read in another order."""
+    rows = [(i, "some words " * (20_000 if i % 3 else 40_000), "en", f"s{i % 3}", 0) for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    files = [written(mixed.where(part).coalesce(1), "test-mixed") for part in ("slot < 1", "slot BETWEEN 1 AND 2", "slot > 2")]
+    stored = files[2].unionByName(files[0]).unionByName(files[1])
+    encoded = written(corpus_pipeline.encode_pieces(spark, stored, ""), "test-encoded")
+    slots = {r.doc_id: r.slot for r in mix(docs).collect()}
+    in_order = [r.doc_id for r in encoded.orderBy("slot").select("doc_id").collect()]
+    assert len(in_order) == 24 and len(set(slots.values())) > 3
+    assert [slots[i] for i in in_order] == sorted(slots.values())
