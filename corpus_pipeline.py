@@ -9,6 +9,7 @@ stored table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,24 @@ from channelstream.llm.pieces import default_model, encode_texts
 from channelstream.llm.tables import read_table, written
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` is not among those dropped."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``place``, where each row is stored; rows that no file holds yet are written first."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    try:
+        return docs.select("*", place)
+    except AnalysisException:
+        return written(docs, "rows").select("*", place)
+
+
+def told_apart(placed: DataFrame) -> DataFrame:
+    """``doc_id, text``, with the place as a part of the id: ids may repeat or be null, and null ones come last."""
+    doc_id = F.col("doc_id")
+    return placed.select(F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "place").alias("doc_id"), "text")
+
+
+def without(placed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``placed`` that are not among those dropped, whose ids are told apart."""
+    return placed.join(dropped.select("doc_id.place"), "place", "left_anti").drop("place")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +48,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that differ in white space at most, keep the longest."""
-    return without(docs, find_exact_duplicates(docs).where("NOT kept"))
+    placed = with_places(docs)
+    return without(placed, find_exact_duplicates(told_apart(placed)).where("NOT kept")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that hang together by similarity, keep the one with the smallest id."""
-    return without(docs, find_near_duplicates(docs).where("doc_id != class_id"))
+    placed = with_places(docs)
+    return without(placed, find_near_duplicates(told_apart(placed)).where("doc_id != class_id")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,3 +50,13 @@ def test_encoded_documents_keep_the_order_of_the_mixture(spark):
     in_order = [r.doc_id for r in encoded.orderBy("slot").select("doc_id").collect()]
     assert len(in_order) == 24 and len(set(slots.values())) > 3
     assert [slots[i] for i in in_order] == sorted(slots.values())
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates])
+@pytest.mark.parametrize("stored", [True, False])
+def test_one_copy_stays_when_ids_repeat_or_are_missing(spark, stage, stored):
+    rows = [(1, "first text"), (1, "first text"), (None, "first text"), (2, "second text"), (3, "second text"),
+            (3, "only here"), (None, "without id"), (None, "without id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = stage(spark, written(docs, "test-repeated") if stored else docs, "").collect()
+    assert sorted(kept, key=lambda r: r.text) == [(1, "first text"), (3, "only here"), (2, "second text"), (None, "without id")]
