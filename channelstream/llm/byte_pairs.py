@@ -250,7 +250,7 @@ class TokenStream:
             end = max(end - 1, 0)
         tokens, self.word = self.pairs.settled(self.word + (begun + text[:end]).encode())
         if over:
-            tokens += self.pairs.join(self.word)
+            tokens += self.pairs.merge(self.word)
             self.run, self.word = None, b""
         return packed(tokens), text[end:]
 
