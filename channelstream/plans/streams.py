@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.groups import subscribe_groups
+from ..streaming.backfill import arrange_log, backfill
 from ..streaming.connector import read_sink, run_connector
 from ..schema import ENVELOPE_COLUMNS
 from ..session import work_dir
@@ -112,6 +113,23 @@ def connector_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sink(spark, f"{run}/sink")
 
 
+def connector_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the stored message log through the connector, on every channel that a comma
+    list can name; busy channels are read in several ranges at once."""
+    run = work_dir(spark, "backfill")
+    log = read_table(spark, tables_dir, "channel_log").where("channel != '' AND NOT contains(channel, ',')")
+    arrange_log(log, f"{run}/log")
+    options = connector_options(spark, f"{run}/log")
+    backfill(spark, options, f"{run}/sink", f"{run}/quarantine", f"{run}/checkpoint")
+    return read_sink(spark, f"{run}/sink")
+
+
+CONNECTOR_BACKFILL_SQL = """
+SELECT channel, timetoken, publisher, payload, subscription FROM channel_log
+WHERE channel <> '' AND NOT contains(channel, ',')
+"""
+
+
 # SQL restatement of the flagship selection, for tests.
 SUBSCRIBE_STREAM_SQL = (
     "SELECT channel, timetoken, publisher, payload, subscription FROM channel_log "

@@ -5,24 +5,24 @@ channels of one source through a transport (``sources.transport``).
 
 * **Options** are the sixteen connector options plus ``path`` (where the
   default transport finds its log), ``transport`` (``module:Class`` of another
-  transport) and ``start`` (``earliest``, ``latest`` or a timetoken). They are
+  transport), ``start`` (``earliest``, ``latest`` or a timetoken), and what the transport
+  takes itself (``journal`` or ``ranges``). They are
   validated when the source is created: every failure is collected, then one
   error lists them all.
-* **Offsets** hold each channel's newest timetoken and what the transport has handed
-  out. The driver only plans the fetch requests; executors fetch them in parallel.
-* **Start**: ``earliest``, ``latest`` (skips what is stored when the stream first
-  starts), a timetoken, or a position that ``current_position`` returned. The last two
-  apply to single records: those at or before the start are left out, also on
-  channels that were empty then.
+* **Offsets** hold each channel's newest timetoken and how far the transport has handed
+  out its log. They do not grow with the log. The driver only plans the fetch requests;
+  executors fetch them in parallel.
+* **Start**: ``earliest``, ``latest`` (each channel's newest timetoken when the stream
+  first started; the transport keeps it over restarts) or a timetoken. It applies to single
+  records: those at or before the start are left out, however late they arrive.
 * **Retries**: a failed fetch attempt is discarded and retried under the
   reconnection policy (none: never; linear: every 3 s; exponential: 1 s
   doubling to 32 s), at most ``max-reconnect-attempts`` times. A recorded fetch that
   took more attempts than that fails the read.
 * **Output**: the envelope plus ``fetch_id``, ``seq`` and ``attempt``. A recorded log
   also holds what failed attempts returned; ``operators.fetches.last_attempts`` leaves
-  the delivered one. ``open_connector`` applies it in batch, and
-  ``streaming.connector.start_connector_ingest`` to each micro-batch, where records
-  without a timetoken go to a quarantine table.
+  the delivered one. ``open_connector`` applies it in batch. On a stream, attempts may
+  arrive apart; ``streaming.retries.each_record_once`` tells them from new records.
 
 Payload decryption is not done inside the source: ``open_connector`` applies
 ``decrypt_payloads`` (built-in Spark expressions) to its output, keeping the key
@@ -31,7 +31,6 @@ out of the source's options and offsets.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Mapping
 from typing import Any
 
@@ -63,7 +62,7 @@ LINEAR_DELAY_SECONDS = 3
 EXPONENTIAL_FIRST_SECONDS = 1
 EXPONENTIAL_MAX_SECONDS = 32
 
-_EXTRA_OPTIONS = ("path", "transport", "start")
+_EXTRA_OPTIONS = ("path", "transport", "start", "journal", "ranges")
 
 
 def retry_delays(policy: str, max_attempts: int) -> list[float]:
@@ -93,12 +92,8 @@ class ConnectorConfig:
                 Failure("cipher-key", "decrypt payloads with open_connector(cipher_key=...) or decrypt_payloads()")
             )
         start = opts.get("start", "latest")
-        floor: int | dict[str, int] | None = None  # of all channels, or of each
-        if start.startswith("{"):
-            floor = json.loads(start)["positions"]
-        elif start.lstrip("-").isdigit():
-            floor = int(start)
-        elif start not in ("earliest", "latest"):
+        floor = int(start) if start.lstrip("-").isdigit() else None
+        if floor is None and start not in ("earliest", "latest"):
             failures.append(Failure("start", f"start must be earliest, latest or a timetoken, not '{start}'"))
         if failures:
             raise InvalidOptions(failures)
@@ -116,17 +111,17 @@ class ConnectorConfig:
 
 
 class FetchPartition(InputPartition):
-    """A group of fetch requests, read by one task."""
+    """A group of fetch requests, read by one task, and the timetoken to start after: of all channels or of each."""
 
-    def __init__(self, index: int, requests: list[Any]):
+    def __init__(self, index: int, requests: list[Any], floor: int | dict[str, int] | None):
         super().__init__(index)
         self.requests = requests
+        self.floor = floor
 
 
-def _after_start(config: ConnectorConfig, records: pa.Table) -> pa.Table:
+def _after_start(config: ConnectorConfig, floor: int | dict[str, int] | None, records: pa.Table) -> pa.Table:
     """Records of the source's channels beyond its start; those without a timetoken stay."""
     records = records.filter(pc.is_in(records["channel"], pa.array(config.channels, pa.string())))
-    floor = config.floor
     if isinstance(floor, dict):
         place = pc.index_in(records["channel"], pa.array(list(floor), pa.string()))
         floor = pc.take(pa.array(list(floor.values()), pa.int64()), place)
@@ -150,28 +145,14 @@ def _read_partition(config: ConnectorConfig, partition: FetchPartition) -> Itera
                     raise
                 transport.wait(delays[attempt - 1])
                 attempt += 1
-        records = _after_start(config, records.select(layout.names).cast(layout))
+        records = _after_start(config, partition.floor, records.select(layout.names).cast(layout))
         if (pc.max(records["attempt"]).as_py() or 1) > len(delays) + 1:
             raise FetchFailed(f"a fetch of {config.reference_name} failed {len(delays) + 1} times")
         yield from records.to_batches()
 
 
-def _plan(config: ConnectorConfig, start: Mapping[str, Any], end: Mapping[str, Any]) -> list[FetchPartition]:
-    if "latest" in start:
-        return []
-    return [FetchPartition(i, requests) for i, requests in enumerate(config.transport().plan(start, end))]
-
-
-def _initial(config: ConnectorConfig) -> dict:
-    if config.start == "latest":
-        return {"latest": True}
-    return json.loads(config.start) if isinstance(config.floor, dict) else {"positions": {}}
-
-
-def current_position(options: Mapping[str, str]) -> str:
-    """Where a source's channels end now, as a ``start`` that begins there."""
-    config = ConnectorConfig(options)
-    return json.dumps(config.transport().progress(config.channels))
+def _partitions(requests: list[list[Any]], floor: int | dict[str, int] | None) -> list[FetchPartition]:
+    return [FetchPartition(i, group, floor) for i, group in enumerate(requests)]
 
 
 class ChannelStreamReader(DataSourceStreamReader):
@@ -179,14 +160,18 @@ class ChannelStreamReader(DataSourceStreamReader):
         self.config = config
         self.transport = config.transport()
 
+    def _first(self) -> dict | None:
+        return self.transport.first(self.config.channels) if self.config.start == "latest" else None
+
     def initialOffset(self) -> dict:
-        return _initial(self.config)
+        return self._first() or {}
 
     def latestOffset(self) -> dict:
         return self.transport.progress(self.config.channels)
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return _plan(self.config, start, end)
+        first = self._first()
+        return _partitions(self.transport.plan(start, end), first["positions"] if first else self.config.floor)
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return _read_partition(self.config, partition)
@@ -196,15 +181,14 @@ class ChannelStreamReader(DataSourceStreamReader):
 
 
 class ChannelBatchReader(DataSourceReader):
-    """Reads everything from the start up to the channels' current heads, once."""
+    """Reads everything that is stored beyond the start, once; nothing lies beyond ``latest``."""
 
     def __init__(self, config: ConnectorConfig):
         self.config = config
-        self.start = _initial(config)
-        self.end = config.transport().progress(config.channels)
 
     def partitions(self) -> list[InputPartition]:
-        return _plan(self.config, self.start, self.end)
+        requests = [] if self.config.start == "latest" else self.config.transport().plan({}, None)
+        return _partitions(requests, self.config.floor)
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return _read_partition(self.config, partition)

@@ -3,35 +3,45 @@
 * ``progress(channels)``: how far the service can be read now, as a JSON-like dict.
   ``positions`` in it holds each channel's newest timetoken; the rest is the
   transport's own and tells what has been handed out.
+* ``first(channels)``: that position as it was when the stream began, whenever asked.
+  It is what a start at ``latest`` means.
 * ``plan(start, end)``: the fetch requests that cover what lies between two such
-  positions, in groups; one task reads a group.
+  positions, in groups; one task reads a group. ``start`` is empty for a stream that
+  begins at the earliest message, and ``end`` is None for all there is.
 * ``fetch(request, attempt)``: the records of one attempt of one request, as an
   Arrow table, or ``FetchFailed`` when that attempt failed.
 
-``progress`` and ``plan`` run on the Spark driver while planning a micro-batch;
-``fetch`` runs inside tasks on executors. A transport must be picklable and
-importable there.
+All but ``fetch`` run on the Spark driver while planning a micro-batch; ``fetch`` runs
+inside tasks on executors. A transport must be picklable and importable there.
 
-``FetchLogTransport`` replays a recorded fetch log (Parquet files with one row
-per record of one attempt of one fetch). Its progress is the set of files read, so
-a fetch is delivered whatever timetokens it holds, and each file is read once.
-All attempts of a fetch must reach the log together, in any number of files.
+``FetchLogTransport`` replays a recorded fetch log (Parquet files with one row per record
+of one attempt of one fetch). Its progress is an entry of a ``FileJournal``, so each file
+is read once, whatever timetokens it holds, and the position stays small.
+
+``MessageLogTransport`` reads a stored message log by channel and timetoken. A busy channel
+is read in several ranges at once.
 """
 
 from __future__ import annotations
 
 import importlib
+import json
 import time
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 
+from ..schema import ENVELOPE_COLUMNS
+from .journal import FileJournal
+
 # Record columns a transport returns, besides the envelope.
-RECORD_COLUMNS = ("channel", "timetoken", "publisher", "payload", "subscription", "fetch_id", "seq", "attempt")
+RECORD_COLUMNS = (*ENVELOPE_COLUMNS, "fetch_id", "seq", "attempt")
 
 # Stored bytes of a fetch log that one task reads.
 TASK_BYTES = 64 << 20
@@ -47,7 +57,10 @@ class Transport:
     def progress(self, channels: Iterable[str]) -> dict[str, Any]:
         raise NotImplementedError
 
-    def plan(self, start: Mapping[str, Any], end: Mapping[str, Any]) -> list[list[Any]]:
+    def first(self, channels: Iterable[str]) -> dict[str, Any]:
+        raise NotImplementedError
+
+    def plan(self, start: Mapping[str, Any], end: Mapping[str, Any] | None) -> list[list[Any]]:
         raise NotImplementedError
 
     def fetch(self, request: Any, attempt: int) -> pa.Table:
@@ -59,33 +72,45 @@ class Transport:
 
 
 class FetchLogTransport(Transport):
-    """Replays a recorded fetch log stored as Parquet at ``path``."""
+    """Replays a recorded fetch log stored as Parquet at ``path``.
+
+    The journal lies where the option ``journal`` says, else in the log's own folder.
+    """
 
-    def __init__(self, path: str, options: Mapping[str, str] | None = None):
+    def __init__(self, path: str, options: Mapping[str, str]):
         self.path = path
-        self._seen: set[str] = set()
-        self._newest: dict[str, int] = {}
+        self.place = options.get("journal") or f"{path.rstrip('/')}/_journal-{options.get('referenceName')}"
 
-    def _dataset(self) -> ds.Dataset:
-        return ds.dataset(self.path, format="parquet")
+    def _dataset(self, files: list[str] | None = None) -> ds.Dataset:
+        log = ds.dataset(self.path, format="parquet")
+        return log if files is None else ds.dataset(files, schema=log.schema, filesystem=log.filesystem, format="parquet")
 
-    def progress(self, channels: Iterable[str]) -> dict[str, Any]:
-        """Files of the log and newest timetokens; files seen before are not read again."""
-        log = self._dataset()
-        new = sorted(set(log.files) - self._seen)
+    def files(self) -> list[str]:
+        return self._dataset().files
+
+    def _journal(self) -> FileJournal:
+        """The journal with all files of the log. Files that it lacks are looked through for their newest timetokens."""
+        journal = FileJournal(self.place)
+        new = journal.unseen(self.files())
         if new:
-            wanted = pc.field("channel").isin(list(channels)) & pc.field("timetoken").is_valid()
-            keys = ds.dataset(new, schema=log.schema, filesystem=log.filesystem, format="parquet")
-            for batch in keys.to_batches(columns=["channel", "timetoken"], filter=wanted):
+            newest: dict[str, int] = {}
+            named = pc.field("timetoken").is_valid() & pc.field("channel").is_valid()
+            for batch in self._dataset(new).to_batches(columns=["channel", "timetoken"], filter=named):
                 top = pa.Table.from_batches([batch]).group_by("channel").aggregate([("timetoken", "max")])
-                for channel, newest in zip(top["channel"].to_pylist(), top["timetoken_max"].to_pylist()):
-                    self._newest[channel] = max(newest, self._newest.get(channel, newest))
-            self._seen.update(new)
-        return {"positions": dict(sorted(self._newest.items())), "files": sorted(self._seen)}
+                for channel, token in zip(top["channel"].to_pylist(), top["timetoken_max"].to_pylist()):
+                    newest[channel] = max(token, newest.get(channel, token))
+            journal.append(new, newest)
+        return journal
+
+    def progress(self, channels: Iterable[str]) -> dict[str, Any]:
+        return _of_channels(self._journal().position(), channels)
 
-    def plan(self, start: Mapping[str, Any], end: Mapping[str, Any]) -> list[list[Any]]:
+    def first(self, channels: Iterable[str]) -> dict[str, Any]:
+        return _of_channels(self._journal().start(), channels)
+
+    def plan(self, start: Mapping[str, Any], end: Mapping[str, Any] | None) -> list[list[Any]]:
         """Requests are shares of a file's row groups; small files are read several to a task."""
-        new = sorted(set(end.get("files", ())) - set(start.get("files", ())))
+        new = self.files() if end is None else FileJournal(self.place).between(start.get("entry", 0), end["entry"])
         if not new:
             return []
         groups, held = [[]], 0
@@ -106,6 +131,52 @@ class FetchLogTransport(Transport):
             return log.read_row_groups(list(range(share, log.num_row_groups, shares)), columns=list(RECORD_COLUMNS))
 
 
+def _of_channels(position: dict[str, Any], channels: Iterable[str]) -> dict[str, Any]:
+    wanted = set(channels)
+    return {**position, "positions": {c: t for c, t in position["positions"].items() if c in wanted}}
+
+
+class MessageLogTransport(Transport):
+    """Reads the message log at ``path`` up to where it ended when the stream was started.
+
+    The option ``ranges`` is a JSON object. It holds, for each channel, the timetokens at
+    which its ranges end, in order (``streaming.backfill`` works them out); the last one
+    is the channel's newest. Each range is a request. Ranges of quiet channels share a task.
+    """
+
+    QUIET = 8  # channels with one range that are read together
+
+    def __init__(self, path: str, options: Mapping[str, str]):
+        self.path = path
+        self.ranges: dict[str, list[int]] = json.loads(options["ranges"])
+
+    def progress(self, channels: Iterable[str]) -> dict[str, Any]:
+        return {"positions": {c: self.ranges[c][-1] for c in sorted(channels) if c in self.ranges}}
+
+    def plan(self, start: Mapping[str, Any], end: Mapping[str, Any] | None) -> list[list[Any]]:
+        busy, quiet = [], []
+        for channel, until in (end or self.progress(self.ranges))["positions"].items():
+            after = start.get("positions", {}).get(channel)
+            inner = [t for t in self.ranges.get(channel, ()) if t < until and (after is None or t > after)]
+            if after is None or after < until:
+                requests = list(zip([channel] * (len(inner) + 1), [after, *inner], [*inner, until]))
+                (busy if inner else quiet).append(requests)
+        alone = [[request] for requests in busy for request in requests]
+        return alone + [sum(quiet[i : i + self.QUIET], []) for i in range(0, len(quiet), self.QUIET)]
+
+    def fetch(self, request: Any, attempt: int) -> pa.Table:
+        channel, after, until = request
+        wanted = [pc.field("channel") == channel, pc.field("timetoken") <= until]
+        if after is not None:
+            wanted.append(pc.field("timetoken") > after)
+        log = ds.dataset(self.path, format="parquet")
+        found = log.to_table(columns=list(ENVELOPE_COLUMNS), filter=reduce(lambda a, b: a & b, wanted))
+        numbers = [np.full(len(found), until), np.arange(len(found), dtype=np.int32), np.ones(len(found), np.int32)]
+        for name, values in zip(("fetch_id", "seq", "attempt"), numbers):
+            found = found.append_column(name, pa.array(values))
+        return found
+
+
 def load_transport(spec: str | None, options: Mapping[str, str]) -> Transport:
     """Build the transport named by ``module:Class`` (default: the fetch-log replay)."""
     if not spec:

@@ -6,6 +6,9 @@ as envelopes, records without one go to the quarantine table with their
 checkpoint's query and ``n`` and overwrite them, so a batch replayed after a
 failure rewrites exactly the same rows: each record is landed once over any number
 of restarts, and a new checkpoint never touches what another one has landed.
+
+Retries that arrive after their first attempt was consumed add only what is new
+(``streaming.retries``).
 """
 
 from __future__ import annotations
@@ -17,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.fetches import last_attempts
-from ..schema import ENVELOPE_COLUMNS
+from ..schema import ENVELOPE_COLUMNS, FETCHES
 from ..session import read_stored
-from ..sources.connector import current_position, open_connector
+from ..sources.connector import open_connector
+from ..sources.journal import FileJournal
+from ..sources.transport import FetchLogTransport
+from .retries import each_record_once
 from .windows import await_query
 
 QUERY, BATCH = "query", "batch"
@@ -33,7 +38,7 @@ def _split_batch(sink: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID)  # stays with the checkpoint
         folder = f"{QUERY}={query}/{BATCH}={batch_id}"
-        batch = last_attempts(batch).drop("attempt").persist()
+        batch = batch.drop("attempt").persist()
         try:
             batch.where(F.col("timetoken").isNotNull()).select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(
                 f"{sink}/{folder}"
@@ -59,26 +64,33 @@ def start_connector_ingest(
     return writer.start()
 
 
-def _fixed_start(spark: SparkSession, options: Mapping[str, Any], checkpoint: str) -> dict[str, Any]:
-    """Options whose ``latest`` start is the position it meant when the checkpoint was new."""
-    if options.get("start", "latest") != "latest":
-        return dict(options)
-    place = f"{checkpoint}/start"
-    kept = read_stored(spark, "position string", place).first()
-    if kept is None:
-        position = current_position({k: str(v) for k, v in options.items() if v is not None})
-        spark.createDataFrame([(position,)], "position string").write.mode("append").parquet(place)
-    else:
-        position = kept.position
-    return {**options, "start": position}
+def _enter_new_files(spark: SparkSession, options: Mapping[str, Any], journal: str) -> None:
+    """Write the fetch log's new files into the journal; Spark finds the newest timetokens that they hold."""
+    entries = FileJournal(journal)
+    stored = spark.read.schema(FETCHES).parquet(options["path"])
+    new = entries.unseen(FetchLogTransport(options["path"], {**options, "journal": journal}).files())
+    if new:
+        name = F.regexp_extract(F.url_decode("_metadata.file_name"), "[^/]*$", 0)
+        names = spark.createDataFrame([(f.rsplit("/", 1)[-1],) for f in new], "name string")
+        rows = stored.select("channel", "timetoken", name.alias("name")).join(names, "name", "left_semi")
+        newest = rows.where("timetoken IS NOT NULL AND channel IS NOT NULL").groupBy("channel").agg(F.max("timetoken").alias("newest"))
+        entries.append(new, {r.channel: r.newest for r in newest.collect()})
 
 
 def run_connector(
     spark: SparkSession, options: Mapping[str, Any], sink: str, quarantine: str, checkpoint: str,
-    cipher_key: str | None = None,
+    cipher_key: str | None = None, retries: bool = True,
 ) -> StreamingQuery:
-    """Consume everything the connector currently offers, then stop; call again to resume."""
-    records = open_connector(spark, _fixed_start(spark, options, checkpoint), cipher_key=cipher_key)
+    """Consume everything the connector currently offers, then stop; call again to resume.
+
+    ``retries`` tells whether the source may hand out records of one fetch several times.
+    """
+    options = dict(options)
+    if "transport" not in options:
+        options["journal"] = f"{checkpoint}/journal"
+        _enter_new_files(spark, options, options["journal"])
+    records = open_connector(spark, options, cipher_key=cipher_key)
+    records = each_record_once(records) if retries else records
     return await_query(start_connector_ingest(records, sink, quarantine, checkpoint, options.get("referenceName")))
 
 

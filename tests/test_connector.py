@@ -1,11 +1,16 @@
 """Channel connector: retries, quarantine, restarts and start positions over small fetch logs."""
 
+import json
+
 import pytest
 from pyspark.sql.utils import StreamingQueryException
 
 from channelstream.functions.options import InvalidOptions
 from channelstream.session import work_dir
 from channelstream.sources.connector import open_connector
+from channelstream.sources.journal import FileJournal
+from channelstream.sources.transport import MessageLogTransport
+from channelstream.streaming.backfill import arrange_log, backfill, channel_ranges
 from channelstream.streaming.connector import read_quarantine, read_sink, run_connector
 
 FETCH_SCHEMA = (
@@ -179,3 +184,55 @@ def test_attempts_of_a_fetch_may_lie_in_several_files(spark):
         write_fetches(spark, f"{run}/log", [row])
     run_connector(spark, {**OPTIONS, "path": f"{run}/log"}, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
     assert envelopes(read_sink(spark, f"{run}/sink")) == delivered(FIRST)
+
+
+def test_late_retry_adds_only_new_records(spark):
+    run = work_dir(spark, "test-late-retry")
+    options = {**OPTIONS, "path": f"{run}/log"}
+    # Made up: fetch 1 breaks off and its retry is logged later; record 2 has its timetoken in the retry only.
+    token = 17727229144610041  # no float holds it exactly
+    first = [(1, "Source1", 1, 0, "a", token, "p", "x", None), (1, "Source1", 1, 1, "a", None, "p", "y", None)]
+    retry = [(1, "Source1", 2, seq, "a", token + seq, "p", "xyz"[seq], None) for seq in range(3)]
+    for rows, landed in ((first, 1), (retry, 3), ([(1, "Source1", 3, 0, "a", token, "p", "x", None)], 3)):
+        write_fetches(spark, f"{run}/log", rows)
+        run_connector(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
+        assert sorted(r.timetoken for r in read_sink(spark, f"{run}/sink").collect()) == [token + i for i in range(landed)]
+    assert [r.seq for r in read_quarantine(spark, f"{run}/q").collect()] == [1]
+
+
+def test_latest_start_of_a_plain_read_leaves_out_old_messages(spark):
+    run = work_dir(spark, "test-plain-latest")
+    stream = open_connector(spark, {**OPTIONS, "path": f"{run}/log", "start": "latest"})
+    for fetch, token in ((1, 100), (2, 50), (3, 150)):
+        write_fetches(spark, f"{run}/log", [(fetch, "Source1", 1, 0, "a", token, "p", "x", None)])
+        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True)
+        query.start(f"{run}/sink").awaitTermination()
+    assert [r.timetoken for r in spark.read.parquet(f"{run}/sink").collect()] == [150]
+
+
+def test_position_does_not_grow_with_the_files(tmp_path):
+    journal, sizes = FileJournal(str(tmp_path / "journal")), set()
+    for n in range(1000):
+        journal.append([f"/log/part-{n}"], {"a": 10_000 + n})
+        sizes.add(len(json.dumps({**journal.position(), "entry": 0})))
+    assert len(sizes) == 1
+    again = FileJournal(str(tmp_path / "journal"))
+    assert again.unseen(["/log/part-7", "/log/part-x"]) == ["/log/part-x"]
+    assert again.between(997, 999) == ["/log/part-997", "/log/part-998"]
+
+
+def test_busy_channel_is_read_in_ranges(spark):
+    run = work_dir(spark, "test-backfill")
+    log = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 'busy', concat('quiet ', id % 50)) AS channel", "id div 9 AS timetoken",
+        "'p' AS publisher", "string(id) AS payload", "string(null) AS subscription")
+    arrange_log(log, f"{run}/log")
+    ranges = channel_ranges(log, ["busy", "quiet 1"])
+    assert len(ranges["busy"]) > 8 and ranges["busy"] == sorted(set(ranges["busy"]))
+    transport = MessageLogTransport(f"{run}/log", {"ranges": json.dumps(ranges)})
+    assert len([g for g in transport.plan({}, None) if g[0][0] == "busy"]) == len(ranges["busy"])
+    channels = ",".join(["busy", *(f"quiet {i}" for i in range(50))])
+    options = {**OPTIONS, "channels": channels, "path": f"{run}/log"}
+    for _ in range(2):
+        backfill(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
+        assert envelopes(read_sink(spark, f"{run}/sink").select("payload")) == envelopes(log.select("payload"))
