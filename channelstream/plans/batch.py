@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cipher import encrypt_payloads
 from ..functions.timetoken import event_time, with_timetoken
-from ..operators import activity, configs, fetches, groups, lineage, monitoring, offsets, payloads
+from ..operators import activity, configs, consumption, fetches, groups, lineage, monitoring, offsets, payloads
 from ..operators.envelope import after_filter, envelope_where, range_filter, select_channels, to_envelope
 from ..schema import ENVELOPE_COLUMNS, OFFSETS
 from ..session import read_stored, work_dir
@@ -259,6 +259,11 @@ def offset_lag_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.offset_lag_time(_log(spark, tables_dir), read_table(spark, tables_dir, "source_offsets"))
 
 
+def consumption_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each source left the messages of each channel waiting."""
+    return consumption.consumption_delay(_log(spark, tables_dir), read_table(spark, tables_dir, "source_offsets"))
+
+
 def traffic_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.traffic_spikes(_log(spark, tables_dir))
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from channelstream.operators import activity, configs, fetches, groups, lineage, monitoring, offsets
+from channelstream.operators import activity, configs, consumption, fetches, groups, lineage, monitoring, offsets
 from channelstream.plans import batch, streams
 
 from .conftest import assert_same, data_dir, duck
@@ -43,6 +43,7 @@ CASES = {
     "commit_offsets": (batch.commit_offsets, batch.COMMIT_OFFSETS_SQL),
     "quarantine_report": (batch.quarantine_report, fetches.QUARANTINE_REPORT_SQL),
     "publisher_first_seen": (batch.publisher_first_seen, monitoring.PUBLISHER_FIRST_SEEN_SQL),
+    "consumption_delay": (batch.consumption_delay, consumption.CONSUMPTION_DELAY_SQL),
     "offset_lag_time": (batch.offset_lag_time, monitoring.OFFSET_LAG_TIME_SQL),
     "traffic_spikes": (batch.traffic_spikes, monitoring.TRAFFIC_SPIKES_SQL),
     "channel_throughput": (batch.channel_throughput, monitoring.CHANNEL_THROUGHPUT_SQL),
