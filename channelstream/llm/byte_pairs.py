@@ -12,8 +12,8 @@ they are final. It holds back the last word, or the lookahead of a word that doe
 not end, so its memory does not depend on the length of the text. ``TextStream`` goes
 the other way and holds back the bytes of an unfinished character only.
 
-Equal stretches between spaces have equal tokens. A Python worker remembers them, up
-to a fixed number of bytes.
+Equal stretches between spaces have equal tokens. A task remembers them, up to a fixed
+number of bytes.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ RUNS = (regex.compile(r"\p{L}*"), regex.compile(r"\p{N}*"), regex.compile(r"[^\s
 SLICE_CHARS = 1 << 16
 HELD_CHARS = 1 << 12
 
-# Bytes a Python worker spends on remembered stretches, and what each takes besides its characters and tokens.
+# Bytes a task spends on remembered stretches, and what each takes besides its characters and tokens.
 REMEMBERED_BYTES = 160 << 20
 ENTRY_BYTES = 200
 
@@ -267,17 +267,6 @@ class TextStream:
         return self.decoder.decode(b"".join([raw[t] for t in np.frombuffer(tokens, "<u4").tolist()]), last)
 
 
-_pairs: dict[str, BytePairs] = {}
-
-
-def _worker_pairs(tokenizer_json: str) -> BytePairs:
-    """This worker's merge list; kept between tasks."""
-    if tokenizer_json not in _pairs:
-        _pairs.clear()
-        _pairs[tokenizer_json] = BytePairs(tokenizer_json)
-    return _pairs[tokenizer_json]
-
-
 def _with_column(docs: DataFrame, tokenizer_file: str, source: str, kind, convert, names: list[str], kinds: list) -> DataFrame:
     """``docs`` with columns that ``convert`` makes from the values of ``source``."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -285,7 +274,7 @@ def _with_column(docs: DataFrame, tokenizer_file: str, source: str, kind, conver
     docs = docs.drop(*names)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _worker_pairs(tokenizer.value)
+        pairs = BytePairs(tokenizer.value)
         for batch in batches:
             values = [v or kind() for v in batch.column(batch.schema.get_field_index(source)).to_pylist()]
             for begin, end in bounded_runs(values, RUN_CHARS):

@@ -8,12 +8,11 @@ set aside to calibrate the probabilities (a temperature) and the score below
 which a prediction is rejected.
 
 Since mean and weights are linear, each distinct word contributes fixed scores,
-which a Python worker computes once.
+which a task computes once.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,7 +48,12 @@ MOST_NEEDED = 0.5
 REMEMBERED_WORDS = 500_000
 RUN_CHARS = 4_000_000
 
-_LETTER = re.compile(r"[^\W\d_]")
+# Words whose n-grams are looked up at once.
+WORDS_AT_ONCE = 10_000
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def subword_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,11 +108,13 @@ class Identifier:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self._forget()
             new = list(distinct)
-        if new:
-            grams, count = subword_buckets(new)
+        found = [self.totals]
+        for begin in range(0, len(new), WORDS_AT_ONCE):
+            grams, count = subword_buckets(new[begin : begin + WORDS_AT_ONCE])
             sums = np.add.reduceat(self.model.scores[grams], np.cumsum(count) - count)
-            self.known.update(zip(new, range(len(self.totals), len(self.totals) + len(new))))
-            self.totals = np.vstack([self.totals, np.column_stack([sums, count])])
+            found.append(np.column_stack([sums, count]))
+        self.known.update(zip(new, range(len(self.totals), len(self.totals) + len(new))))
+        self.totals = np.vstack(found)
         n = [len(ws) for ws in split]
         at = np.fromiter((self.known[w] for ws in split for w in ws), np.int64, sum(n))
         totals = np.add.reduceat(self.totals[at], np.cumsum(n) - n)
@@ -117,7 +123,7 @@ class Identifier:
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language of each text and the calibrated probability that it is right."""
         languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        readable = [i for i, t in enumerate(texts) if _LETTER.search(t)]
+        readable = [i for i, t in enumerate(texts) if has_letter(t)]
         if readable:
             p = softmax(self.logits([texts[i] for i in readable]) / self.model.temperature)
             scores[readable] = p.max(axis=1)
@@ -160,7 +166,7 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
 
 def calibrate(model: LanguageModel, texts: list[str], y: np.ndarray) -> LanguageModel:
     """Choose the temperature of least log loss, then the score that a prediction needs."""
-    usable = [i for i, t in enumerate(texts) if _LETTER.search(t)]
+    usable = [i for i, t in enumerate(texts) if has_letter(t)]
     if usable:
         logits, y = Identifier(model).logits([texts[i] for i in usable]), y[usable]
         loss = lambda t: -np.log(softmax(logits / t)[np.arange(len(y)), y] + 1e-12).mean()
@@ -180,9 +186,6 @@ def fit_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -
     return train([r.text for r in rows], [r.lang for r in rows]) if rows else LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
 
 
-_identifiers: dict[int, Identifier] = {}
-
-
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``accepted``, from the text alone.
 
@@ -194,15 +197,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     docs = docs.drop("lang_pred", "score", "accepted")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, key = shared.value, id(shared.value)
-        if key not in _identifiers or _identifiers[key].model is not model:
-            _identifiers.clear()
-            _identifiers[key] = Identifier(model)
+        model, identifier = shared.value, Identifier(shared.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
             languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for begin, end in bounded_runs(texts, RUN_CHARS) if model.languages else ():
-                languages[begin:end], scores[begin:end] = _identifiers[key].predict(texts[begin:end])
+                languages[begin:end], scores[begin:end] = identifier.predict(texts[begin:end])
             accepted = [lang != UNDETERMINED and s >= model.needed for lang, s in zip(languages, scores)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(languages), pa.array(scores), pa.array(accepted, pa.bool_())],

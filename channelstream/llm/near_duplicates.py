@@ -159,6 +159,7 @@ def sign(docs: DataFrame) -> DataFrame:
                     "content": pa.array([hashlib.md5(s.tobytes()).digest() for s in sets], pa.binary()),
                     "signature": pa.array([v.tobytes() if len(s) else None for s, v in zip(sets, signatures(sets))], pa.binary()),
                 })
+        _words.clear()  # the worker may live on
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(signed, f"doc_id {kind}, content binary, signature binary")

@@ -2,7 +2,7 @@
 
 No piece of such a model holds a word's character before a space mark, so a text
 falls apart into words that lead with their space marks, and equal words have
-equal encodings. A Python worker encodes each distinct word once, in bulk:
+equal encodings. A task encodes each distinct word once, in bulk:
 
 1. the new words of a batch are laid end to end and all positions sorted by what
    follows them (a suffix array, as deep as the longest piece);
@@ -31,7 +31,7 @@ from .tables import bounded_runs, read_table
 
 SPACE = "▁"
 
-# Distinct words a Python worker remembers, and characters indexed at once.
+# Distinct words a task remembers, and characters indexed at once.
 REMEMBERED_WORDS = 1_000_000
 INDEXED_CHARS = 1_000_000
 
@@ -245,17 +245,6 @@ class PieceCodec:
         return [t[1:] if t[:1] == " " else t for t in texts]
 
 
-_codecs: dict[bytes, PieceCodec] = {}
-
-
-def _codec(model: bytes) -> PieceCodec:
-    """This worker's codec for a model; kept between tasks."""
-    if model not in _codecs:
-        _codecs.clear()
-        _codecs[model] = PieceCodec(model)
-    return _codecs[model]
-
-
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``piece_ids`` (array of int) and ``restored``.
 
@@ -269,7 +258,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     docs = docs.drop("piece_ids", "restored")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model.value)
+        codec = PieceCodec(model.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
             for begin, end in bounded_runs(texts, ASSEMBLED_CHARS):
@@ -295,7 +284,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     encoded = encoded.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model.value)
+        codec = PieceCodec(model.value)
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index("piece_ids"))
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)

@@ -81,3 +81,11 @@ def test_a_smaller_sample_changes_neither_the_level_of_scores_nor_the_words_coun
     for model in models:
         scores = [r.score for r in toxicity.score_toxicity(docs.where("doc_id < 6000"), model).collect()]
         assert 0.05 < np.mean(scores) < 0.2  # one in ten is toxic
+
+
+def test_numbers_and_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, "plain words here" if i % 2 else "des mots simples", "en" if i % 2 else "fr") for i in range(40)],
+                                 "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([(1, "½ ² 100 ①"), (2, None), (3, "--")], "doc_id long, text string")
+    found = identify(odd, fit_languages(docs)).collect()
+    assert {(r.lang_pred, r.score, r.accepted) for r in found} == {("und", 0.0, False)}

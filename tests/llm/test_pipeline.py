@@ -31,6 +31,15 @@ def test_each_stage_keeps_what_it_should(spark):
     assert docs.where(F.size("piece_ids") == 0).count() == 0
 
 
+def test_columns_of_the_input_stay(spark):
+    """Also those that carry names which the stages use themselves."""
+    rows = [(i, f"some words of the text number {i}", "en", "s", 7.5, "x", "y", 3) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score double, accepted string, place string, row int")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    assert sorted(map(tuple, docs.collect())) == rows
+
+
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
