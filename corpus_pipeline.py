@@ -22,40 +22,41 @@ from channelstream.llm.tables import read_table, written
 
 
 def with_places(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``place``, where each row is stored; rows that no file holds yet are written first."""
-    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    """Each row of ``docs`` as ``row``, and ``place``, where it is stored; rows that no file holds yet are written first."""
+    columns = F.struct("*").alias("row"), F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
     try:
-        return docs.select("*", place)
+        return docs.select(*columns)
     except AnalysisException:
-        return written(docs, "rows").select("*", place)
+        return written(docs, "rows").select(*columns)
 
 
 def told_apart(placed: DataFrame) -> DataFrame:
     """``doc_id, text``, with the place as a part of the id: ids may repeat or be null, and null ones come last."""
-    doc_id = F.col("doc_id")
-    return placed.select(F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "place").alias("doc_id"), "text")
+    doc_id = F.col("row.doc_id")
+    return placed.select(F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "place").alias("doc_id"), "row.text")
 
 
 def without(placed: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``placed`` that are not among those dropped, whose ids are told apart."""
-    return placed.join(dropped.select("doc_id.place"), "place", "left_anti").drop("place")
+    return placed.join(dropped.select("doc_id.place"), "place", "left_anti").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a letter, or of a kind never seen."""
-    return identify(docs, fit_languages(docs)).where("accepted").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # whatever columns they have besides
+    return identify(rows, fit_languages(docs)).where("accepted").select("row.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that differ in white space at most, keep the longest."""
     placed = with_places(docs)
-    return without(placed, find_exact_duplicates(told_apart(placed)).where("NOT kept")).select(*docs.columns)
+    return without(placed, find_exact_duplicates(told_apart(placed)).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that hang together by similarity, keep the one with the smallest id."""
     placed = with_places(docs)
-    return without(placed, find_near_duplicates(told_apart(placed)).where("doc_id != class_id")).select(*docs.columns)
+    return without(placed, find_near_duplicates(told_apart(placed)).where("doc_id != class_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
