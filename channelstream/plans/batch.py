@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cipher import encrypt_payloads
 from ..functions.timetoken import event_time, with_timetoken
-from ..operators import activity, configs, consumption, fetches, groups, lineage, monitoring, offsets, payloads
+from ..operators import activity, configs, consumption, faults, fetches, groups, lineage, monitoring, offsets, payloads
 from ..operators.envelope import after_filter, envelope_where, range_filter, select_channels, to_envelope
 from ..schema import ENVELOPE_COLUMNS, OFFSETS
 from ..session import read_stored, work_dir
@@ -283,6 +283,11 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.order_lines(_log(spark, tables_dir))
 
 
+def device_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's faults, with their beginning and recovery."""
+    return faults.device_faults(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- connector fetch records
 
 
