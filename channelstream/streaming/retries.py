@@ -37,15 +37,20 @@ def each_record_once(records: DataFrame, remembered: timedelta = REMEMBERED) ->
             state.remove()
             return
         delivered, set_aside = map(set, state.get) if state.exists else (set(), set())
-        rows = pd.concat(list(parts)).sort_values(["seq", "attempt"], kind="stable")
-        timed = rows["timetoken"].notna()
-        out = rows[timed & ~rows["seq"].isin(delivered)].drop_duplicates("seq")
-        delivered.update(out["seq"].tolist())
-        aside = rows[~timed & ~rows["seq"].isin(delivered | set_aside)].drop_duplicates("seq")
-        set_aside.update(aside["seq"].tolist())
+        parts = list(parts)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts)
+        seq, timed = rows["seq"].tolist(), rows["timetoken"].notna().tolist()
+        in_order = sorted(range(len(rows)), key=list(zip(seq, rows["attempt"].tolist())).__getitem__)
+        out = []
+        # Fetches are small and many: plain sets cost a fraction of what operations on frames do.
+        for wanted, gone in ((True, delivered), (False, set_aside)):
+            for i in in_order:
+                if timed[i] == wanted and seq[i] not in delivered and seq[i] not in gone:
+                    gone.add(seq[i])
+                    out.append(i)
         state.update((sorted(delivered), sorted(set_aside)))
         state.setTimeoutDuration(milliseconds)
-        yield pd.concat([out, aside])
+        yield rows.iloc[out]
 
     # Timetokens pass as text: pandas would turn integers among nulls into inexact floats.
     as_text = StructType([StructField(f.name, StringType() if f.name == "timetoken" else f.dataType) for f in CONNECTOR])
