@@ -15,7 +15,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from ..functions.payload import Members, Number, json_object, looks_like_object, plain_text
 
@@ -115,14 +115,18 @@ def _reading(payloads: pd.Series) -> pd.DataFrame:
     return readings.astype({"temp": "float64", "bat": "float64", "ok": "boolean"})
 
 
-def readings(messages: DataFrame) -> DataFrame:
-    """Telemetry readings of known publishers: objects with numbers ``temp`` and ``bat`` and a boolean ``ok``."""
+def readings(messages: DataFrame, *more: Column) -> DataFrame:
+    """Telemetry readings of known publishers: objects with numbers ``temp`` and ``bat`` and a boolean ``ok``.
+
+    ``more`` are further columns of the messages to keep.
+    """
     able = looks_like_object("payload") & may_name("temp") & may_name("bat") & may_name("ok")
     return (
         messages.where(F.col("publisher").isNotNull() & able)
-        .select("publisher", "timetoken", "payload", _reading("payload").alias("reading"))
+        .select("publisher", "timetoken", "payload", *more, _reading("payload").alias("reading"))
         .where("reading.ok IS NOT NULL")
-        .select("publisher", "timetoken", "payload", "reading.*")
+        .select("*", "reading.*")
+        .drop("reading")
     )
 
 
@@ -130,3 +134,25 @@ def latest_reading(rows: DataFrame) -> DataFrame:
     """Per publisher the reading with the greatest timetoken, then the greatest payload by its bytes."""
     newest = F.max(F.struct("timetoken", "payload", "temp", "bat", "ok")).alias("newest")
     return rows.groupBy("publisher").agg(newest).select("publisher", "newest.*")
+
+
+# ---------------------------------------------------------------- presence
+
+
+def _occupancy_of(text: str) -> int | None:
+    members = dict(json_object(text) or ())
+    action, occupancy = members.get("action"), members.get("occupancy")
+    if type(action) is str and isinstance(occupancy, Number) and INTEGER.fullmatch(occupancy):
+        return int(occupancy) if -(2**63) <= int(occupancy) < 2**63 else None
+    return None
+
+
+@F.pandas_udf(LongType())
+def _occupancy(payloads: pd.Series) -> pd.Series:
+    return pd.Series([_occupancy_of(text) for text in payloads], dtype="Int64")
+
+
+def presence(messages: DataFrame) -> DataFrame:
+    """Presence messages: objects with a text ``action`` and a 64-bit integer ``occupancy``."""
+    able = looks_like_object("payload") & may_name("action") & may_name("occupancy")
+    return messages.where(able).select("channel", "timetoken", _occupancy("payload").alias("occupancy")).where("occupancy IS NOT NULL")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cipher import encrypt_payloads
 from ..functions.timetoken import event_time, with_timetoken
-from ..operators import activity, configs, consumption, faults, fetches, groups, lineage, monitoring, offsets, payloads
+from ..operators import activity, configs, consumption, faults, fetches, groups, lineage, monitoring, occupancy, offsets, payloads
 from ..operators.envelope import after_filter, envelope_where, range_filter, select_channels, to_envelope
 from ..schema import ENVELOPE_COLUMNS, OFFSETS
 from ..session import read_stored, work_dir
@@ -288,6 +288,11 @@ def device_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return faults.device_faults(_log(spark, tables_dir))
 
 
+def channel_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full each channel was, day by day."""
+    return occupancy.channel_occupancy(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- connector fetch records
 
 

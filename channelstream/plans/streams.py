@@ -11,15 +11,18 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.groups import subscribe_groups
 from ..streaming.backfill import arrange_log, backfill
 from ..streaming.connector import read_sink, run_connector
 from ..schema import ENVELOPE_COLUMNS
 from ..session import work_dir
-from ..sources.log import read_table, subscribe, table_path
+from ..sources.log import read_messages, read_table, subscribe, table_path
+from ..streaming.delivery import deliver_in_order, read_delivered, read_late
 from ..streaming.devices import read_device_status, start_device_status
 from ..streaming.ingest import land, read_landed, start_landing
+from ..streaming.telemetry import read_telemetry_hourly, start_telemetry_hourly
 from ..streaming.windows import (
     await_query,
     read_latest_snapshot,
@@ -80,6 +83,36 @@ def device_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_device_status(spark, f"{run}/devices")
 
 
+def telemetry_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly temperatures and battery levels of each device, kept by a stream over the log."""
+    run = work_dir(spark, "telemetry")
+    await_query(start_telemetry_hourly(_log_stream(spark, tables_dir), f"{run}/table", f"{run}/checkpoint"))
+    return read_telemetry_hourly(spark, f"{run}/table")
+
+
+def ordered_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver the whole log in order on each channel; late messages follow without a position."""
+    run = work_dir(spark, "delivery")
+    stream = read_messages(spark, tables_dir, streaming=True, file_name=LOG_FILE)
+    deliver_in_order(stream, f"{run}/messages", f"{run}/checkpoint", ended=True)
+    late = read_late(spark, f"{run}/messages").select(*ENVELOPE_COLUMNS, F.lit(None).cast("bigint").alias("position"))
+    return read_delivered(spark, f"{run}/messages").unionByName(late)
+
+
+ORDERED_DELIVERY_SQL = """
+WITH log AS (
+    SELECT *, epoch_us(received_at) <= timetoken // 10 + 600000000 AS on_time FROM channel_log
+), delivered AS (
+    SELECT channel, timetoken, publisher, payload, subscription,
+           rank() OVER (PARTITION BY channel ORDER BY timetoken) AS position
+    FROM log WHERE on_time
+)
+SELECT * FROM delivered
+UNION ALL
+SELECT channel, timetoken, publisher, payload, subscription, NULL FROM log WHERE NOT on_time
+"""
+
+
 # Options of a plain source: linear reconnection, five attempts, no proxy.
 BASE_CONNECTOR_OPTIONS = {
     "referenceName": "Source1",
