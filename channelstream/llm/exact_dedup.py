@@ -10,7 +10,8 @@ they cannot collide.
 Names follow from sorting the distinct blocks (or pairs) within a fixed number of
 partitions, so a task that runs again gives the same ones. Distinct blocks are
 gathered before the shuffle; a block that a third of all documents hold is one
-row of the table of names, and joins against that table split such a key.
+row of the table of names. Groups are stored before documents are joined to them, so
+that adaptive execution splits the join where one group holds many documents.
 """
 
 from __future__ import annotations
@@ -84,9 +85,9 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     texts = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), content.alias("content"))
     row = F.struct(F.monotonically_increasing_id().alias("number"), "doc_id", "n_chars", F.unhex(F.sha2("content", 256)).alias("sha256"))
     found = identities(texts.select(row.alias("row"), "content"), block_bytes).select("row.*", "identity")
-    groups = found.groupBy("identity").agg(
+    groups = written(found.groupBy("identity").agg(
         F.min(F.struct(-F.col("n_chars"), "doc_id"))["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
-    )
+    ), "groups")
     return found.join(groups, "identity").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("sha256")).alias("text_sha256"),

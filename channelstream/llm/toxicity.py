@@ -7,8 +7,10 @@ same pooled counts of both classes, so that rare expressions say little for
 either class. A text's score is the difference of its two log-likelihoods per
 word, put through a logistic curve that is fitted on documents neither model saw.
 
-Words and pairs are counted over all labelled documents; the driver gets the words
-and pairs that recur. The curve has three parameters and is fitted on a sample, in
+Words and pairs are counted over the whole texts of all labelled documents. The driver
+gets the words that a fixed share of a label's documents hold, which are about as many
+for any corpus, and the pairs of them that recur. Repeated rows count, and are scored,
+each for itself. The curve has three parameters and is fitted on a sample, in
 which each label weighs as much as it does among all labelled documents.
 """
 
@@ -31,12 +33,17 @@ from .tables import bounded_runs, held_out, labelled_sample, read_table, written
 DOCUMENTS_PER_LABEL = 6_000
 
 # A document is labelled as a whole, so a very long one would fill its label's counts
-# with words that have no part in it: training reads so many characters of each.
-CHARS_READ = 20_000
+# with words that have no part in it: one of more characters weighs no more than one of so many.
+FULL_WEIGHT_CHARS = 20_000
+
+# Weighted counts are kept as integers, in parts of one occurrence.
+OCCURRENCE = 1_000
 
 DISCOUNT = 3
 
-# Words in fewer training documents share one number.
+# A word has a number of its own if this share of one label's training documents hold
+# it, and so many at least; all others share one.
+LEAST_SHARE = 0.001
 LEAST_DOCUMENTS = 5
 
 # A word pair has an estimate of its own if the smaller class should hold it so many
@@ -50,6 +57,9 @@ PASSAGE_WORDS = 3
 REMEMBERED_WORDS = 500_000
 RUN_CHARS = 4_000_000
 
+# Columns of counts, by label.
+LABELS = ("ordinary", "hostile")
+
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -135,34 +145,41 @@ class ToxicityScorer:
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, text, toxic`` of all labelled documents that are not held out.
 
-    Every fifth one in the order of ids is ``aside``, for the curve.
+    One in five, by a hash of its id, is ``aside``, for the curve.
     """
     marked = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # within the partition
-    order = F.col("doc_id").cast("string")
-    marked = marked.repartitionByRange(order).sortWithinPartitions(order).withColumn("aside", place % 5 == 0)
-    texts = docs.where(~held_out(F.col("doc_id")) & (F.length("text") > 0)).select(
-        "doc_id", F.substring("text", 1, CHARS_READ).alias("text"))
-    return texts.join(marked, "doc_id")
+    marked = marked.withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5)) == 0)
+    return docs.where(~held_out(F.col("doc_id")) & (F.length("text") > 0)).select("doc_id", "text").join(marked, "doc_id")
 
 
 def recurring_words(texts: DataFrame) -> dict[str, int]:
-    """The words that enough documents hold, numbered from 1."""
+    """The words that enough documents of a label hold, numbered from 1."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter()
-            for text in batch.column("text").to_pylist():
-                found.update({plain_word(t) for t in set(text.split())})
-            yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
+            found = Counter(), Counter()
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                found[toxic].update({plain_word(t) for t in set(text.split())})
+            words = list(found[0] | found[1])
+            yield pa.RecordBatch.from_pydict({
+                "word": pa.array(words, pa.string()), **{n: pa.array([c[w] for w in words], pa.int64()) for n, c in zip(LABELS, found)}
+            })
 
-    counts = texts.select("text").mapInArrow(spread, "word string, n long").where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
-    words = counts.where(F.col("n") >= LEAST_DOCUMENTS).select("word").toArrow()["word"].to_pylist()
+    counts = texts.select("text", "toxic").mapInArrow(spread, "word string, ordinary long, hostile long")
+    counts = counts.where("word != ''").groupBy("word").agg(*[F.sum(n).alias(n) for n in LABELS])
+    documents = texts.agg(*[F.count_if(F.col("toxic") == k).alias(n) for k, n in enumerate(LABELS)]).first()
+    enough = [F.col(n) >= LEAST_SHARE * documents[n] for n in LABELS]
+    enough = ((F.col("ordinary") + F.col("hostile")) >= LEAST_DOCUMENTS) & (
+        (enough[0] & (F.col("ordinary") > 0)) | (enough[1] & (F.col("hostile") > 0)))
+    words = counts.where(enough).select("word").toArrow()["word"].to_pylist()
     return {w: k for k, w in enumerate(sorted(words), 1)}
 
 
 def pair_counts(texts: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
-    """``first, second, ordinary, hostile``: how often each label's documents hold a pair of numbered words."""
+    """``first, second, ordinary, hostile``: how often each label's documents hold a pair of numbered words.
+
+    Counts are weighted and in parts of an ``OCCURRENCE``.
+    """
     shared, n = texts.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,11 +187,14 @@ def pair_counts(texts: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
         for batch in batches:
             held, toxic = batch.column("text").to_pylist(), batch.column("toxic").to_pylist()
             for begin, end in bounded_runs(held, RUN_CHARS):
-                codes = []
+                codes, weights = [], []
                 for text, label in zip(held[begin:end], toxic[begin:end]):
                     row = numbers(text.split())
                     codes.append((np.append(0, row[:-1])[: len(row)] * n + row) * 2 + label)
-                seen, times = np.unique(np.concatenate(codes), return_counts=True)
+                    weight = max(OCCURRENCE * FULL_WEIGHT_CHARS // max(len(text), FULL_WEIGHT_CHARS), 1)
+                    weights.append(np.full(len(row), weight))
+                seen, at = np.unique(np.concatenate(codes), return_inverse=True)
+                times = np.bincount(at, np.concatenate(weights), len(seen)).astype(np.int64)
                 pair, label = seen // 2, seen % 2
                 yield pa.RecordBatch.from_pydict({
                     "first": pa.array(pair // n), "second": pa.array(pair % n),
@@ -199,19 +219,20 @@ def estimate(texts: DataFrame) -> ToxicityModel:
     vocabulary = recurring_words(texts)
     n = len(vocabulary) + 1
     counts = written(pair_counts(texts, vocabulary), "word-pairs")
-    *context, rights = by_word(counts.groupBy("first").agg(F.sum("ordinary"), F.sum("hostile"), F.count("*").alias("rights")), n)
-    *follows, lefts = by_word(counts.groupBy("second").agg(
-        F.count_if(F.col("ordinary") > 0), F.count_if(F.col("hostile") > 0), F.count("*").alias("lefts")), n)
+    seen = [F.count_if(c >= OCCURRENCE) for c in (F.col("ordinary"), F.col("hostile"), F.col("ordinary") + F.col("hostile"))]
+    *context, rights = by_word(counts.groupBy("first").agg(F.sum("ordinary"), F.sum("hostile"), seen[2]), n)
+    *follows, lefts = by_word(counts.groupBy("second").agg(*seen), n)
+    context = [c / OCCURRENCE for c in context]
     total = context[0] + context[1]
     pooled = lefts + 1.0
     shared = np.clip(DISCOUNT * rights / np.maximum(total, 1), 1e-3, 1.0)
-    smaller = min(int(c.sum()) for c in context) / max(int(total.sum()), 1)
-    often = counts.where((F.col("ordinary") + F.col("hostile")) * F.lit(smaller) >= LEAST_EXPECTED).toArrow()
+    smaller = min(float(c.sum()) for c in context) / max(float(total.sum()), 1)
+    often = counts.where((F.col("ordinary") + F.col("hostile")) * F.lit(smaller) >= LEAST_EXPECTED * OCCURRENCE).toArrow()
     pairs = often["first"].to_numpy() * n + often["second"].to_numpy()
     order = np.argsort(pairs)
     ordinary, hostile = (
-        kneser_ney(follows[k], context[k], often[name].to_numpy()[order], pairs[order], shared, pooled / pooled.sum())
-        for k, name in enumerate(("ordinary", "hostile"))
+        kneser_ney(follows[k], context[k], often[name].to_numpy()[order] / OCCURRENCE, pairs[order], shared, pooled / pooled.sum())
+        for k, name in enumerate(LABELS)
     )
     return ToxicityModel(vocabulary, pairs[order], hostile[0] - ordinary[0], hostile[1] - ordinary[1])
 

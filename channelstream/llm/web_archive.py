@@ -61,19 +61,21 @@ def base32_sha1(payload: bytes) -> str:
 def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Pages with ``refers_to``: the page whose record holds the same payload, or null.
 
-    Of equal payloads, the page with the largest ``page_id`` is stored in full.
+    Of equal payloads, the page with the largest ``page_id`` is stored in full. A page
+    without an id refers to that one too; where no page has an id, each is stored in full.
+    The full pages are stored before the join, so that Spark splits it for a page with many copies.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
         "digest", F.sha2(F.col("html").cast("binary"), 256)
     )
-    full = pages.groupBy("digest").agg(F.max("page_id").alias("full_id"))
-    repeated = (F.octet_length("html") >= min_revisit_bytes) & (F.col("full_id") != F.col("page_id"))
+    full = written(pages.groupBy("digest").agg(F.max("page_id").alias("full_id")), "full-pages")
+    repeated = (F.octet_length("html") >= min_revisit_bytes) & ~F.col("full_id").eqNullSafe(F.col("page_id"))
     return pages.join(full, "digest").select(
         "page_id", "url", "html", F.when(repeated, F.col("full_id")).alias("refers_to")
     )
 
 
-def warc_record(page_id: int, url: str | None, html: str, refers_to: int | None, date: str) -> bytes:
+def warc_record(page_id: int | None, url: str | None, html: str, refers_to: int | None, date: str) -> bytes:
     """One gzip-compressed WARC record: a response, or a revisit without its payload."""
     payload = html.encode()
     http = (
@@ -225,7 +227,7 @@ def parse_record(record: bytes) -> dict:
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if full and base32_sha1(payload) != digest:
         raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
-    page = lambda uri: None if uri is None else int(uri.strip("<>").removeprefix(_RECORD_ID))
+    page = lambda uri: None if uri in (None, f"<{_RECORD_ID}None>") else int(uri.strip("<>").removeprefix(_RECORD_ID))
     url = fields.get("WARC-Target-URI")
     return {
         "page_id": page(fields["WARC-Record-ID"]),

@@ -1,5 +1,6 @@
 import os
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -90,3 +91,41 @@ def test_numbers_and_signs_are_no_letters(spark):
     odd = spark.createDataFrame([(1, "½ ² 100 ①"), (2, None), (3, "--")], "doc_id long, text string")
     found = identify(odd, fit_languages(docs)).collect()
     assert {(r.lang_pred, r.score, r.accepted) for r in found} == {("und", 0.0, False)}
+
+
+def test_language_models_match_a_plain_count(spark):
+    words = "red green blue black white grey".split()  # invented texts
+    texts = [(" ".join(words[(i * k + i // 5 + k * k) % (6 - i % 2)] for k in range(1, 9)), i % 2) for i in range(400)]
+    texts.append((" ".join(["red blue"] * 8_000), 1))  # weighs as much as its share of 20,000 characters
+    model = toxicity.estimate(spark.createDataFrame(texts, "text string, toxic int").repartition(3))
+    numbers = {w: k for k, w in enumerate(sorted(words), 1)}
+    assert model.vocabulary == numbers
+
+    counts = [defaultdict(float), defaultdict(float)]
+    for text, label in texts:
+        row = [0] + [numbers[w] for w in text.split()]
+        weight = int(1000 * min(1, 20_000 / len(text))) / 1000
+        for pair in zip(row, row[1:]):
+            counts[label][pair] += weight
+    both = {pair: counts[0][pair] + counts[1][pair] for pair in {*counts[0], *counts[1]}}
+    discount = toxicity.DISCOUNT
+    before = lambda seen, w: sum(n >= 1 for (_, second), n in seen.items() if second == w)
+    first = lambda seen, v: sum(n for (one, _), n in seen.items() if one == v)
+    pooled = {w: before(both, w) + 1 for w in range(7)}
+
+    def word(label, w):
+        mass = lambda u: max(before(counts[label], u) - discount, 0)
+        everything = sum(before(counts[label], u) for u in range(7))
+        spare = max(everything - sum(map(mass, range(7))), 1)
+        share = lambda u: mass(u) + spare * pooled[u] / sum(pooled.values())
+        return share(w) / sum(map(share, range(7)))
+
+    def pair(label, v, w):
+        after = sum(n >= 1 for (one, _), n in both.items() if one == v)
+        return discount * after / first(both, v) * word(label, w) + max(counts[label][v, w] - discount, 0) / max(first(counts[label], v), 1)
+
+    assert len(model.pairs) > 20
+    for code, gain in zip(model.pairs.tolist(), model.pair_gain):
+        v, w = divmod(code, 7)
+        assert gain == pytest.approx(np.log(pair(1, v, w) / pair(0, v, w)), abs=1e-6)
+    assert model.word_gain == pytest.approx([np.log(word(1, w) / word(0, w)) for w in range(7)])

@@ -30,6 +30,14 @@ def test_round_trip_with_revisits(spark):
     assert (got[1].url, got[2].url) == ("http://a/ä b", None)
 
 
+def test_pages_without_an_id(spark, tmp_path):
+    pages = [(None, "u", "<p>x</p>"), (7, "u", "<p>x</p>"), (None, "u", "alone"), (None, "u", "alone")]
+    records = wa.plan_records(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    rows = wa.read_archives(wa.write_archives(records, str(tmp_path))).collect()
+    assert sorted(((r.page_id, r.record_type, r.refers_to) for r in rows), key=str) == [
+        (7, "response", None), (None, "response", None), (None, "response", None), (None, "revisit", 7)]
+
+
 def test_empty_table(spark):
     assert archived(spark, []) == {}
 
