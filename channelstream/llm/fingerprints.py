@@ -3,8 +3,9 @@
 Every window of 32 bytes has an entropy, measured by how many pairs of equal bytes
 it holds. How often each value occurs over all texts of the corpus ranks windows
 from rare to common; windows that say next to nothing, such as runs of one
-character, do not count. A window becomes a feature of its text when it is the
-rarest among its neighbours often enough. Features go into a chain of Bloom
+character, do not count unless a text has no others. A window becomes a feature of
+its text when it is the rarest among its neighbours often enough; where none is, those
+that are it most often do, so every text but the empty one has a feature. Features go into a chain of Bloom
 filters of a fixed size and a fixed number of features each, so a fingerprint
 grows slowly with its text. Two fingerprints are compared by the overlap of their
 filters' bits, beyond what chance gives and relative to the most there could be.
@@ -69,8 +70,9 @@ def features(data: np.ndarray, rank: np.ndarray) -> np.ndarray:
             span += step
         first = np.flatnonzero(np.append(True, best[1:] != best[:-1]))
         wins = np.diff(np.append(first, len(best)))
-        chosen = best[first][wins >= min(LEAST_WINS, len(best))]
-        at = chosen[chosen >> 40 < len(rank)] & ((1 << 40) - 1)
+        chosen = best[first][wins >= min(LEAST_WINS, wins.max())]
+        telling = chosen >> 40 < len(rank)
+        at = (chosen[telling] if telling.any() else chosen) & ((1 << 40) - 1)
     windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[at] if len(at) else np.zeros((0, WINDOW), np.uint8)
     parts = np.ascontiguousarray(windows).view(np.uint64)
     mixed = np.zeros(len(parts), np.uint64)
@@ -81,7 +83,7 @@ def features(data: np.ndarray, rank: np.ndarray) -> np.ndarray:
 
 
 def fingerprint(text: str, rank: np.ndarray) -> str:
-    """The text's chain of Bloom filters in base64; empty for a text without features."""
+    """The text's chain of Bloom filters in base64; empty for an empty text."""
     found = features(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), rank)
     if not len(found):
         return ""
@@ -145,7 +147,8 @@ def with_fingerprints(
 
     ``columns`` maps a new column to the text column that it fingerprints,
     ``compare`` a new column to the two text columns that it compares. A null text
-    counts as empty; the fingerprints of equal texts are equal. Text columns in
+    counts as empty; the fingerprints of equal texts are equal. Repeated rows get a
+    fingerprint each, and columns of these names are replaced. Text columns in
     ``drop`` are left out of the result.
     """
     kept = [f for f in df.schema.fields if f.name not in {*columns, *compare, *drop}]

@@ -2,19 +2,23 @@
 
 A byte-level BPE tokenizer never joins a character that is no white space with a
 space that follows it: such a place is a token boundary whatever surrounds it,
-and the tokens on either side do not depend on the other. Texts are therefore
-cut there, and each distinct piece is encoded once per Python worker.
+and the tokens on either side do not depend on the other.
 
-A huge document is first cut into chunks. Around each nominal cut, two
-overlapping stretches are encoded with offsets; the chunks are spliced at the
-first boundary that both encodings share and that is stable in the sense above.
-Where the overlap holds none, it is widened until it does or the text ends.
+A huge document is encoded in overlapping chunks, with offsets. Neighbouring chunks
+are spliced at the first boundary in their overlap that both encodings share and
+that is stable in the sense above; each chunk counts for its tokens between its two
+splices. Where the overlap holds no such boundary, it is widened until it does or
+the text ends.
+
+A text that fits one chunk needs no splice. It is cut at its stable boundaries, and
+each distinct piece is encoded once in a task, since most come up again.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .tables import read_table
 
-# Characters from which on a document is encoded in chunks, and the first overlap.
-CHUNK_CHARS = 200_000
+# Longer documents are encoded in chunks of so many characters, which overlap by so many at first.
+CHUNK_CHARS = 20_000
 OVERLAP_CHARS = 256
 
-# Distinct pieces whose counts a Python worker remembers (about 150 bytes each).
+# Distinct pieces whose counts a task remembers (about 150 bytes each).
 REMEMBERED_PIECES = 1_000_000
 
 TOKEN_LIMIT = 1024
@@ -55,60 +59,47 @@ class TokenCounter:
         self.chunk, self.overlap = chunk, overlap
         self.known: dict[str, int] = {}
 
-    def _starts(self, text: str, begin: int, end: int) -> set[int]:
-        """Positions in ``text`` at which a token starts when only this stretch is encoded."""
-        offsets = self.tokenizer.encode(text[begin:end], add_special_tokens=False).offsets
-        return {begin + start for start, _ in offsets}
-
-    def splice(self, text: str, cut: int) -> int:
-        """The first stable boundary after ``cut`` that both overlapping encodings share."""
-        width = self.overlap
-        while cut + width < len(text):
-            shared = self._starts(text, max(0, cut - width), cut + width) & self._starts(text, cut, cut + width)
-            stable = [p for p in shared if p > cut and text[p] == " " and not text[p - 1].isspace()]
+    def starts(self, text: str, begin: int, end: int) -> list[int]:
+        """Where in ``text`` the tokens start when only this stretch of it is encoded."""
+        return [begin + start for start, _ in self.tokenizer.encode(text[begin:end], add_special_tokens=False).offsets]
+
+    def chunks(self, text: str) -> Iterator[tuple[int, int]]:
+        """Each chunk's end at its splice and the number of its tokens between its splices."""
+        spliced, begin, overlap = 0, 0, self.overlap
+        here = self.starts(text, 0, self.chunk + overlap)
+        while begin + self.chunk + overlap < len(text):
+            cut = begin + self.chunk
+            ahead = self.starts(text, cut, cut + self.chunk + overlap)
+            common = set(ahead).intersection(here[bisect_right(here, max(cut, spliced)) :])
+            stable = [p for p in common if text[p] == " " and not text[p - 1].isspace()]
             if stable:
-                return min(stable)
-            width *= 2
-        return len(text)
-
-    def chunks(self, text: str) -> Iterator[str]:
-        begin = 0
-        while len(text) - begin > self.chunk:
-            end = self.splice(text, begin + self.chunk)
-            yield text[begin:end]
-            begin = end
-        yield text[begin:]
+                end = min(stable)
+                yield end, bisect_left(here, end) - bisect_left(here, spliced)
+                spliced, begin, here = end, cut, ahead
+            else:
+                overlap *= 2
+                here = self.starts(text, begin, cut + overlap)
+        yield len(text), len(here) - bisect_left(here, spliced)
 
     def counts(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
         out = []
         for text in texts:
-            total = 0
-            for chunk in self.chunks(text):
-                pieces = stable_pieces(chunk)
-                new = [p for p in set(pieces) if p not in self.known]
-                if len(self.known) + len(new) > REMEMBERED_PIECES:
-                    self.known.clear()
-                    new = list(set(pieces))
-                if new:
-                    encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                    self.known.update(zip(new, map(len, encoded)))
-                total += sum(map(self.known.__getitem__, pieces))
-            out.append(total)
+            if len(text) > self.chunk:
+                out.append(sum(n for _, n in self.chunks(text)))
+                continue
+            pieces = stable_pieces(text)
+            new = [p for p in set(pieces) if p not in self.known]
+            if len(self.known) + len(new) > REMEMBERED_PIECES:
+                self.known.clear()
+                new = list(set(pieces))
+            if new:
+                encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+                self.known.update(zip(new, map(len, encoded)))
+            out.append(sum(map(self.known.__getitem__, pieces)))
         return out
 
 
-_counters: dict[str, TokenCounter] = {}
-
-
-def _counter(tokenizer_json: str) -> TokenCounter:
-    """This worker's counter for a tokenizer; kept between tasks."""
-    if tokenizer_json not in _counters:
-        _counters.clear()
-        _counters[tokenizer_json] = TokenCounter(tokenizer_json)
-    return _counters[tokenizer_json]
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_tokens, over_limit``.
 
@@ -121,7 +112,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(tokenizer.value)
+        counter = TokenCounter(tokenizer.value)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             n_tokens = counter.counts(texts)

@@ -37,10 +37,24 @@ def test_empty_table(spark):
 
 
 @pytest.mark.parametrize("chunk, overlap", [(1, 1), (7, 3), (50, 8), (400, 16)])
-def test_chunks_are_spliced_at_stable_boundaries(tokenizer, chunk, overlap):
+def test_huge_texts_are_counted_from_spliced_chunks(tokenizer, chunk, overlap):
     with open(FILE, encoding="utf-8") as f:
         counter = TokenCounter(f.read(), chunk=chunk, overlap=overlap)
-    texts = [t[:1500] for t in TEXTS if t]
+    texts = [t[:1500] for t in TEXTS if t and len(t) > chunk]
     for text in texts:
-        assert "".join(counter.chunks(text)) == text
+        begin = 0
+        for end, n in counter.chunks(text):  # each chunk's own tokens, between its splices
+            assert n == len(tokenizer.encode(text[begin:end], add_special_tokens=False))
+            begin = end
+        assert begin == len(text)
     assert counter.counts(texts) == [len(tokenizer.encode(t, add_special_tokens=False)) for t in texts]
+    assert not counter.known  # no count came from pieces
+
+
+def test_overlap_widens_until_encodings_agree(tokenizer):
+    with open(FILE, encoding="utf-8") as f:
+        counter = TokenCounter(f.read(), chunk=100, overlap=2)
+    text = "many short words " * 20 + "unbroken" * 100 + " and more words " * 20
+    chunks = list(counter.chunks(text))
+    assert len(chunks) > 2 and max(b - a for (a, _), (b, _) in zip(chunks, chunks[1:])) >= 800
+    assert sum(n for _, n in chunks) == len(tokenizer.encode(text, add_special_tokens=False))
