@@ -72,7 +72,8 @@ def _reader(spark: SparkSession, path: str, schema: StructType, streaming: bool,
             max_files_per_trigger: int | None):
     reader = (spark.readStream if streaming else spark.read).schema(schema)
     if file_name is not None:
-        reader = reader.option("pathGlobFilter", file_name)
+        # Braces make the name a pattern: a stream takes a single file by a pattern only.
+        path = f"{path.rstrip('/')}/{{{file_name}}}"
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -86,10 +87,10 @@ def read_messages(
     schema: StructType = LOG,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw message rows of a folder (optionally only files named ``file_name``).
+    """Raw message rows of a folder (optionally only of what is named ``file_name`` in it).
 
-    Streaming from a single file's path is not supported by Spark, so a log file
-    is streamed as its folder with a file-name filter.
+    A stored table is one Parquet file or a folder of part files; ``file_name`` finds
+    either, in batch and as a stream.
     """
     return _reader(spark, path, schema, streaming, file_name, max_files_per_trigger)
 

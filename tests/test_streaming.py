@@ -1,12 +1,15 @@
 """Landing, subscribing and checkpointed ingest: batch equals stream, restarts land once."""
 
+import os
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from channelstream.operators.activity import dedupe_redeliveries
-from channelstream.schema import ENVELOPE_COLUMNS
+from channelstream.plans import streams
+from channelstream.schema import ENVELOPE_COLUMNS, LOG
 from channelstream.session import work_dir
 from channelstream.sources.log import CHANNEL_KEY, read_messages, read_table, subscribe
 from channelstream.streaming.ingest import StreamSinkFolder, ingest, ingest_lineage, land, read_landed, start_landing
@@ -62,6 +65,23 @@ def test_stream_equals_batch(spark, tables):
     assert multiset(read_landed(spark, f"{run}/sink")) == multiset(batch)
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_log_is_streamed_from_a_file_and_from_a_folder_of_parts(spark, parts):
+    run = work_dir(spark, "test-parts")
+    log = spark.createDataFrame([(c, 600_000_000 * t, "p", "x", None, None) for c, t in (("a", 1), ("a", 1), (None, 2))], LOG)
+    log.repartition(parts).write.parquet(f"{run}/tables/channel_log.parquet")
+    log.write.parquet(f"{run}/tables/other.parquet")
+    tables = f"{run}/tables"
+    if parts == 1:
+        (file,) = spark.read.parquet(f"{tables}/channel_log.parquet").inputFiles()
+        tables = f"{run}/single"
+        os.makedirs(tables.removeprefix("file:"))
+        shutil.copy(file.removeprefix("file://"), f"{tables.removeprefix('file:')}/channel_log.parquet")
+    counts = streams.channel_minute_counts(spark, tables)
+    assert multiset(counts.select("channel", "n_messages")) == Counter([("a", 2), (None, 1)])
+    assert streams.subscribe_stream(spark, tables, "a").count() == 2
+
+
 def test_pushdown_reaches_scan(spark):
     sub = subscribe(spark, f"{data_dir('sf0.001')}/channel_log.parquet", "fleet/telemetry", 17730000000000000,
                     streaming=False)
