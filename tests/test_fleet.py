@@ -83,3 +83,10 @@ def test_each_source_has_its_own_key(spark):
         decrypt_by_source(messages, swapped).collect()
     with pytest.raises(Exception):
         decrypt_by_source(messages, spark.createDataFrame([(1, "")], "config_id bigint, cipher_key string")).collect()
+
+
+def test_empty_key_of_a_source_without_messages_fails_nothing(spark):
+    keys = spark.createDataFrame([(1, "first secret"), (2, "")], "config_id bigint, cipher_key string")
+    plain = spark.createDataFrame([(1, "x"), (1, None)], "config_id bigint, payload string")
+    sealed = plain.withColumn("payload", encrypt_payload("payload", "first secret"))
+    assert sorted(map(tuple, decrypt_by_source(sealed, keys).collect()), key=str) == [(1, "x"), (1, None)]
