@@ -6,7 +6,7 @@ channels of one source through a transport (``sources.transport``).
 * **Options** are the sixteen connector options plus ``path`` (where the
   default transport finds its log), ``transport`` (``module:Class`` of another
   transport), ``start`` (``earliest``, ``latest`` or a timetoken), and what the transport
-  takes itself (``journal`` or ``ranges``). They are
+  takes itself (``journal``, or ``ranges`` and ``shares``). They are
   validated when the source is created: every failure is collected, then one
   error lists them all.
 * **Offsets** hold each channel's newest timetoken and how far the transport has handed
@@ -62,7 +62,7 @@ LINEAR_DELAY_SECONDS = 3
 EXPONENTIAL_FIRST_SECONDS = 1
 EXPONENTIAL_MAX_SECONDS = 32
 
-_EXTRA_OPTIONS = ("path", "transport", "start", "journal", "ranges")
+_EXTRA_OPTIONS = ("path", "transport", "start", "journal", "ranges", "shares")
 
 
 def retry_delays(policy: str, max_attempts: int) -> list[float]:

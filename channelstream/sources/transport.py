@@ -141,37 +141,56 @@ class MessageLogTransport(Transport):
 
     The option ``ranges`` is a JSON object. It holds, for each channel, the timetokens at
     which its ranges end, in order (``streaming.backfill`` works them out); the last one
-    is the channel's newest. Each range is a request. Ranges of quiet channels share a task.
+    is the channel's newest. Each range of a busy channel is a request. Quiet channels, which
+    have one range, are requested together until they fill a request: the option ``shares``
+    lists what part of one each channel of ``ranges`` fills.
+
+    A request names its channels, each followed by the timetokens after which and up to
+    which it is read.
     """
 
-    QUIET = 8  # channels with one range that are read together
+    SHARE = 1 / 8  # of a channel whose share is not given
 
     def __init__(self, path: str, options: Mapping[str, str]):
         self.path = path
         self.ranges: dict[str, list[int]] = json.loads(options["ranges"])
+        self.shares: dict[str, float] = dict(zip(self.ranges, json.loads(options.get("shares") or "[]")))
 
     def progress(self, channels: Iterable[str]) -> dict[str, Any]:
         return {"positions": {c: self.ranges[c][-1] for c in sorted(channels) if c in self.ranges}}
 
     def plan(self, start: Mapping[str, Any], end: Mapping[str, Any] | None) -> list[list[Any]]:
-        busy, quiet = [], []
-        for channel, until in (end or self.progress(self.ranges))["positions"].items():
+        busy, quiet, held = [], [], 1.0
+        for channel, until in sorted((end or self.progress(self.ranges))["positions"].items()):
             after = start.get("positions", {}).get(channel)
+            if after is not None and after >= until:
+                continue
             inner = [t for t in self.ranges.get(channel, ()) if t < until and (after is None or t > after)]
-            if after is None or after < until:
-                requests = list(zip([channel] * (len(inner) + 1), [after, *inner], [*inner, until]))
-                (busy if inner else quiet).append(requests)
-        alone = [[request] for requests in busy for request in requests]
-        return alone + [sum(quiet[i : i + self.QUIET], []) for i in range(0, len(quiet), self.QUIET)]
+            if inner:
+                busy += zip([channel] * (len(inner) + 1), [after, *inner], [*inner, until])
+                continue
+            share = self.shares.get(channel, self.SHARE)
+            if not quiet or held + share > 1:
+                quiet.append([])
+                held = 0.0
+            quiet[-1] += (channel, after, until)
+            held += share
+        return [[request] for request in busy] + [[tuple(request)] for request in quiet]
 
     def fetch(self, request: Any, attempt: int) -> pa.Table:
-        channel, after, until = request
-        wanted = [pc.field("channel") == channel, pc.field("timetoken") <= until]
-        if after is not None:
-            wanted.append(pc.field("timetoken") > after)
+        channels, after, until = pa.array(request[::3], pa.string()), request[1::3], request[2::3]
+        channel, token = pc.field("channel"), pc.field("timetoken")
+        # The outer bounds let whole row groups be passed over.
+        wanted = [channel >= min(request[::3]), channel <= max(request[::3]), channel.isin(channels), token <= max(until)]
+        if None not in after:
+            wanted.append(token > min(after))
         log = ds.dataset(self.path, format="parquet")
         found = log.to_table(columns=list(ENVELOPE_COLUMNS), filter=reduce(lambda a, b: a & b, wanted))
-        numbers = [np.full(len(found), until), np.arange(len(found), dtype=np.int32), np.ones(len(found), np.int32)]
+        if len(channels) > 1:
+            place = pc.index_in(found["channel"], channels)
+            begun = pc.fill_null(pc.greater(found["timetoken"], pc.take(pa.array(after, pa.int64()), place)), True)
+            found = found.filter(pc.and_(begun, pc.less_equal(found["timetoken"], pc.take(pa.array(until, pa.int64()), place))))
+        numbers = [np.full(len(found), max(until)), np.arange(len(found), dtype=np.int32), np.ones(len(found), np.int32)]
         for name, values in zip(("fetch_id", "seq", "attempt"), numbers):
             found = found.append_column(name, pa.array(values))
         return found

@@ -1,8 +1,8 @@
 """Backfill: read a stored message log through the channel connector.
 
 The log is first arranged by channel and timetoken, so that a range of a channel's
-messages lies in few row groups. One pass then estimates where to cut busy channels into
-ranges of about equal size, and the connector reads the ranges in parallel.
+messages lies in few row groups. Channels are counted, busy ones are cut into ranges of about
+equal size, and the connector reads the ranges in parallel, quiet channels many at once.
 """
 
 from __future__ import annotations
@@ -38,18 +38,33 @@ def arrange_log(log: DataFrame, path: str) -> None:
     ranged.write.option("parquet.block.size", GROUP_BYTES).parquet(path)
 
 
-def channel_ranges(log: DataFrame, channels: list[str]) -> dict[str, list[int]]:
-    """Where each channel's ranges end: cuts between about equal numbers of messages, then its newest timetoken."""
+def channel_sizes(log: DataFrame, channels: list[str]) -> dict[str, tuple[int, int]]:
+    """Number of messages and newest timetoken of each listed channel that has messages, in order."""
+    wanted = log.sparkSession.createDataFrame([(c,) for c in channels], "channel string").distinct()
+    found = log.groupBy("channel").agg(F.count("*").alias("n"), F.max("timetoken").alias("newest")).join(wanted, "channel")
+    return {r.channel: (r.n, r.newest) for r in sorted(found.select("channel", "n", "newest").collect())}
+
+
+def _largest_range(sizes: Mapping[str, tuple[int, int]]) -> float:
+    return min(RANGE_MESSAGES, sum(n for n, _ in sizes.values()) / LEAST_RANGES)
+
+
+def channel_ranges(
+    log: DataFrame, channels: list[str], sizes: Mapping[str, tuple[int, int]] | None = None
+) -> dict[str, list[int]]:
+    """Where each channel's ranges end: cuts between about equal numbers of messages, then its newest timetoken.
+
+    Cuts are estimated for busy channels only. There are few of them, however many channels the log has.
+    """
+    sizes = channel_sizes(log, channels) if sizes is None else sizes
+    largest = _largest_range(sizes)
+    ranges = {channel: [newest] for channel, (_, newest) in sizes.items()}
     shares = [i / PERCENTILES for i in range(1, PERCENTILES)]
-    found = log.where(F.col("channel").isin(channels)).groupBy("channel").agg(
-        F.count("*").alias("n"), F.max("timetoken").alias("newest"),
-        F.percentile_approx("timetoken", shares, 10 * PERCENTILES).alias("cuts"),
-    ).collect()
-    largest = min(RANGE_MESSAGES, sum(r.n for r in found) / LEAST_RANGES)
-    ranges = {}
-    for r in found:
-        step = max(int(PERCENTILES * largest / r.n), 1)
-        ranges[r.channel] = [*sorted({t for t in r.cuts[step - 1 :: step] if t < r.newest}), r.newest]
+    busy = log.where(F.col("channel").isin([c for c, (n, _) in sizes.items() if n > largest])).groupBy("channel")
+    for r in busy.agg(F.percentile_approx("timetoken", shares, 10 * PERCENTILES).alias("cuts")).toLocalIterator():
+        n, newest = sizes[r.channel]
+        step = max(int(PERCENTILES * largest / n), 1)
+        ranges[r.channel] = [*sorted({t for t in r.cuts[step - 1 :: step] if t < newest}), newest]
     return ranges
 
 
@@ -63,6 +78,11 @@ def backfill(
     reached is not read.
     """
     log = spark.read.parquet(options["path"])
-    ranges = channel_ranges(log, parse_channel_list(options["channels"]))
-    through = {**options, "transport": "channelstream.sources.transport:MessageLogTransport", "ranges": json.dumps(ranges)}
+    channels = parse_channel_list(options["channels"])
+    sizes = channel_sizes(log, channels)
+    ranges, largest = channel_ranges(log, channels, sizes), _largest_range(sizes)
+    through = {
+        **options, "transport": "channelstream.sources.transport:MessageLogTransport", "ranges": json.dumps(ranges),
+        "shares": json.dumps([round(n / largest, 6) for n, _ in sizes.values()]),
+    }
     return run_connector(spark, through, sink, quarantine, checkpoint, retries=False)

@@ -10,7 +10,7 @@ from channelstream.session import work_dir
 from channelstream.sources.connector import open_connector
 from channelstream.sources.journal import FileJournal
 from channelstream.sources.transport import MessageLogTransport
-from channelstream.streaming.backfill import arrange_log, backfill, channel_ranges
+from channelstream.streaming.backfill import arrange_log, backfill, channel_ranges, channel_sizes
 from channelstream.streaming.connector import read_quarantine, read_sink, run_connector
 
 FETCH_SCHEMA = (
@@ -236,3 +236,22 @@ def test_busy_channel_is_read_in_ranges(spark):
     for _ in range(2):
         backfill(spark, options, f"{run}/sink", f"{run}/q", f"{run}/ckpt")
         assert envelopes(read_sink(spark, f"{run}/sink").select("payload")) == envelopes(log.select("payload"))
+
+
+def test_many_quiet_channels_are_read_by_few_requests(spark):
+    run = work_dir(spark, "test-quiet")
+    log = spark.range(8000).selectExpr(
+        "if(id % 4 = 0, 'busy', concat('quiet ', id % 1999)) AS channel", "id div 9 AS timetoken",
+        "'p' AS publisher", "string(id) AS payload", "string(null) AS subscription")
+    arrange_log(log, f"{run}/log")
+    channels = ["busy", *(f"quiet {i}" for i in range(1999))]
+    sizes = channel_sizes(log, channels)
+    assert sizes["busy"] == (2000, 888) and len(sizes) == 2000
+    shares = json.dumps([n * 32 / 8000 for n, _ in sizes.values()])
+    transport = MessageLogTransport(f"{run}/log", {"ranges": json.dumps(channel_ranges(log, channels, sizes)), "shares": shares})
+    quiet = [request for group in transport.plan({}, None) for request in group if request[0] != "busy"]
+    assert len(quiet) < 50 and sum(len(transport.fetch(r, 1)) for r in quiet) == 6000
+    start = {"positions": {**transport.progress(channels)["positions"], "quiet 1": 1110 // 9, "quiet 2": None}}
+    again = [transport.fetch(request, 1) for group in transport.plan(start, None) for request in group]
+    rest = log.where("channel = 'quiet 1' AND timetoken > 123 OR channel = 'quiet 2'")
+    assert sorted(p for t in again for p in t["payload"].to_pylist()) == sorted(r.payload for r in rest.collect())
