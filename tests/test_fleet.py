@@ -50,6 +50,16 @@ def test_break_between_two_sources_loses_and_repeats_nothing(spark):
                        (3, "idle", 0, None, None, 0), (3, "idle", 0, None, None, 1)]
 
 
+def test_commits_of_many_sources(spark):
+    run = work_dir(spark, "test-many-sources")
+    sources = spark.range(2000).selectExpr("id AS config_id", "concat('s', id) AS reference_name", "string(id % 3) AS channel")
+    arrive(spark, f"{run}/log", [("0", 5), ("0", 7), ("1", 9)])
+    stream = read_messages(spark, f"{run}/log", streaming=True)
+    await_query(start_fleet_ingest(stream, sources, f"{run}/fleet", f"{run}/checkpoint", lambda messages, fleet: None))
+    found = read_fleet_commits(spark, f"{run}/fleet").groupBy("n_messages", "min_timetoken", "max_timetoken").count().collect()
+    assert sorted(map(tuple, found)) == [(0, None, None, 666), (1, 9, 9, 667), (2, 5, 7, 667)]
+
+
 def test_membership_takes_effect_without_a_restart(spark):
     run = work_dir(spark, "test-changing")
     members = lambda *rows: spark.createDataFrame(rows, "group_name string, channel string")
