@@ -20,10 +20,14 @@ from ..functions.channels import parse_channel_list
 from ..operators.envelope import to_envelope
 from ..schema import CONFIGS, ENVELOPE_READ, FETCHES, LOG, MEMBERS, OFFSETS
 
-# Partition column of a landed folder: one directory for each channel, so a selection
-# reads the directories of its channels only. The exact channel stays in the data files.
+# Partition column of a landed folder: all messages of a channel lie in one directory, so a
+# selection reads the directories of its channels only. The exact channel stays in the data files.
 CHANNEL_KEY = "channel_key"
 
+# Directories that channels are dealt to by their hash. With one for each channel, the number
+# of files would grow with that of quiet channels, and every read and write with it.
+DIRECTORIES = 256
+
 # Longest directory name made from a channel's own; file systems end at 255.
 LONGEST_NAME = 200
 
@@ -34,14 +38,16 @@ SUBSCRIBE_READ = StructType(ENVELOPE_READ.fields + [StructField(CHANNEL_KEY, Str
 
 
 def channel_directory(channel: Column) -> Column:
-    """The landed directory of a channel: its name URL-encoded, or a digest of a very long one."""
+    """The landed directory of a channel."""
+    number = F.pmod(F.xxhash64(channel), F.lit(DIRECTORIES)).cast("string")
+    return F.when(channel.isNull(), "none").otherwise(F.concat(F.lit("hash-"), number))
+
+
+def own_directory(channel: Column) -> Column:
+    """The directory of a channel in folders landed when each had its own: its name URL-encoded, or a digest."""
     name = F.url_encode(channel)
     stored = F.length(F.replace(name, F.lit("%"), F.lit("%25")))  # as Spark escapes it once more
-    return (
-        F.when(channel.isNull(), "none")
-        .when(stored <= LONGEST_NAME, F.concat(F.lit("name-"), name))
-        .otherwise(F.concat(F.lit("digest-"), F.sha2(channel, 256)))
-    )
+    return F.when(stored <= LONGEST_NAME, F.concat(F.lit("name-"), name)).otherwise(F.concat(F.lit("digest-"), F.sha2(channel, 256)))
 
 
 # Stored tables of a deployment and their layouts.
@@ -121,7 +127,7 @@ def select_envelopes(df: DataFrame, channels: str | Iterable[str] | None = None,
         df = df.where(F.col("channel").isin(wanted))
         if CHANNEL_KEY in df.columns:
             # Folds to literals, so it prunes directories like any partition filter.
-            directories = [channel_directory(F.lit(c)) for c in wanted]
+            directories = [directory(F.lit(c)) for c in wanted for directory in (channel_directory, own_directory)]
             df = df.where(F.col(CHANNEL_KEY).isin(directories) | F.col(CHANNEL_KEY).isNull())
     bound = None
     if start != "earliest":

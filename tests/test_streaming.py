@@ -11,7 +11,7 @@ from channelstream.operators.activity import dedupe_redeliveries
 from channelstream.plans import streams
 from channelstream.schema import ENVELOPE_COLUMNS, LOG
 from channelstream.session import work_dir
-from channelstream.sources.log import CHANNEL_KEY, read_messages, read_table, subscribe
+from channelstream.sources.log import CHANNEL_KEY, DIRECTORIES, own_directory, read_messages, read_table, subscribe
 from channelstream.streaming.ingest import StreamSinkFolder, ingest, ingest_lineage, land, read_landed, start_landing
 from channelstream.streaming.windows import await_query, start_watermarked_minute_counts, stream_dedupe
 
@@ -137,6 +137,25 @@ def test_each_channel_has_its_directory(spark):
         assert [r.channel for r in subscribe(spark, f"{run}/landed", [name], streaming=False).collect()] == [name]
 
 
+def test_many_channels_share_directories(spark):
+    run = work_dir(spark, "test-many-channels")
+    messages = spark.range(3000).selectExpr(
+        "concat('quiet ', id) AS channel", "id AS timetoken", "'p' AS publisher", "'x' AS payload", "'' AS subscription")
+    land(messages, f"{run}/landed")
+    assert len(read_landed(spark, f"{run}/landed").inputFiles()) <= DIRECTORIES
+    assert multiset(read_landed(spark, f"{run}/landed")) == multiset(messages)
+    chosen = subscribe(spark, f"{run}/landed", ["quiet 7"], streaming=False)
+    assert [r.timetoken for r in chosen.collect()] == [7]
+
+
+def test_folder_with_a_directory_for_each_channel_is_still_read(spark):
+    run = work_dir(spark, "test-own-directories")
+    df = spark.createDataFrame(ODD_CHANNELS, SCHEMA)
+    df.where("channel IS NOT NULL").withColumn(CHANNEL_KEY, own_directory(F.col("channel"))).write.partitionBy(CHANNEL_KEY).parquet(f"{run}/landed")
+    sub = subscribe(spark, f"{run}/landed", "007,a/b", streaming=False)
+    assert sorted(r.channel for r in sub.collect()) == ["007", "a/b", "a/b"]
+
+
 def test_closed_minutes_are_final_and_late_messages_dropped(spark):
     run = work_dir(spark, "test-minutes")
     minute = 600_000_000
