@@ -164,7 +164,9 @@ def summaries(docs: DataFrame, part_bits: int) -> DataFrame:
 def possible_phrases(docs: DataFrame, part_bits: int, least: int = LEAST) -> DataFrame:
     """``part, grams``: hashes of all phrases that occur ``least`` times at least, and of few others."""
     total = F.sum("mass").over(Window.partitionBy("part"))
-    rows = summaries(docs, part_bits).withColumn("mass", total)
+    # A task for each part: several of them at once would fill a task's memory.
+    dealt = summaries(docs, part_bits).repartitionById(1 << part_bits, F.col("part").cast("int"))
+    rows = dealt.withColumn("mass", total)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
