@@ -1,7 +1,9 @@
 """Durable landing and checkpointed ingest.
 
-Landing writes envelopes as Parquet partitioned by channel, append-only. Rows are
-gathered by channel first, so a quiet channel gets one file and a busy one several. A landed folder is valid input for ``subscribe``.
+Landing writes envelopes as Parquet partitioned by channel, append-only. Channels are dealt to
+a fixed number of directories (``sources.log.channel_directory``), and rows are gathered by
+directory first, so quiet channels share a file and a busy one fills several. A landed folder
+is valid input for ``subscribe``.
 
 Ingest runs a Structured Streaming query from a message folder into a landed
 folder. Spark's file source and file sink keep their progress in the
