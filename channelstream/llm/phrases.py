@@ -45,7 +45,7 @@ REPORTED = 2000
 UNKNOWN_LANGUAGE = "und"
 
 # Bytes of text for each part of the summaries, and the most parts there are (as a power of two).
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 MOST_PART_BITS = 20
 
 # Capacity of a part's summary, as a multiple of the least that loses no frequent phrase.
@@ -55,8 +55,9 @@ CAPACITY_FACTOR = 4
 BITS_PER_PHRASE = 16
 LARGEST_MAP = 32 << 20
 
-# Characters of text that are summed up at once.
+# Characters of text that are summed up at once, and whose phrases are counted as text at once.
 RUN_CHARS = 4_000_000
+COUNTED_CHARS = 1_000_000
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _WIDE_SPACE = re.compile(rb"[ \t]+")
@@ -119,11 +120,11 @@ class Words:
         return first, _mixed(total)
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+def _texts(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[Words]:
     for batch in batches:
         texts = [t or "" for t in batch.column("text").to_pylist()]
         languages = [UNKNOWN_LANGUAGE if name is None else str(name) for name in batch.column("lang").to_pylist()]
-        for begin, end in bounded_runs(texts, RUN_CHARS):
+        for begin, end in bounded_runs(texts, chars):
             yield Words(texts[begin:end], languages[begin:end])
 
 
@@ -145,7 +146,7 @@ def summaries(docs: DataFrame, part_bits: int) -> DataFrame:
     """``part, mass, grams, counts``: for each stretch of text and part, its phrases' hashes and counts."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _texts(batches):
+        for words in _texts(batches, RUN_CHARS):
             hashes = np.concatenate([words.phrases(size)[1] for size in range(1, LONGEST + 1)])
             grams, counts = np.unique(hashes, return_counts=True)
             part = (grams >> np.uint64(63 - part_bits) >> np.uint64(1)).astype(np.int64)
@@ -167,13 +168,13 @@ def possible_phrases(docs: DataFrame, part_bits: int, least: int = LEAST) -> Dat
     rows = summaries(docs, part_bits).withColumn("mass", total)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
-        for (part, mass), group in groupby(stored, key=lambda r: r[:2]):
+        stored = (r for batch in batches for r in zip(*batch.columns))
+        for (part, mass), group in groupby(stored, key=lambda r: (r[0].as_py(), r[1].as_py())):
             capacity = CAPACITY_FACTOR * mass // least + 1
             grams, counts, held, lowered = [], [], 0, 0
             for _, _, gram, count in group:
-                grams.append(np.frombuffer(gram, np.uint64))
-                counts.append(np.frombuffer(count, np.uint32).astype(np.int64))
+                grams.append(np.frombuffer(gram.as_buffer(), np.uint64))
+                counts.append(np.frombuffer(count.as_buffer(), np.uint32).astype(np.int64))
                 held += len(grams[-1])
                 if held > 2 * capacity:
                     gram, count, less = merged(grams, counts, capacity)
@@ -218,7 +219,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
-        for words in _texts(batches):
+        for words in _texts(batches, COUNTED_CHARS):
             found = [Counter({None: int(n)}) for n in np.bincount(words.language, minlength=len(words.languages))]
             for size in range(1, LONGEST + 1):
                 first, hashes = words.phrases(size)

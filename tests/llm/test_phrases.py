@@ -4,10 +4,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from channelstream.llm import phrases
-from channelstream.llm.phrases import collocations, document_collocations, merged
+from channelstream.llm.phrases import _texts, collocations, document_collocations, merged
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -62,6 +63,7 @@ def test_report_equals_plain_counting(spark):
 def test_stored_documents(spark, folder, monkeypatch):
     monkeypatch.setattr(phrases, "PART_BYTES", 100_000)
     monkeypatch.setattr(phrases, "RUN_CHARS", 50_000)
+    monkeypatch.setattr(phrases, "COUNTED_CHARS", 20_000)
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     rows = [(r.text, r.lang) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
     assert sorted(map(tuple, document_collocations(spark, folder).collect())) == by_hand(rows)
@@ -81,5 +83,12 @@ def test_summaries_keep_what_is_frequent():
     assert set(range(50)) <= set(held[counts + lowered >= 10].tolist())
 
 
+def test_texts_are_taken_in_bounded_runs():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words"] * 50 + [None], "lang": ["en"] * 51})
+    runs = list(_texts(iter([batch]), 100))
+    assert [len(run.begin) for run in runs] == [20] * 5
+    assert all(len(run.raw) <= 100 + 11 for run in runs)
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
