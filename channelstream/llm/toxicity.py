@@ -149,7 +149,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     marked = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     marked = marked.withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5)) == 0)
-    return docs.where(~held_out(F.col("doc_id")) & (F.length("text") > 0)).select("doc_id", "text").join(marked, "doc_id")
+    # Labels grow with the documents, so they are not gathered on the driver to be broadcast.
+    return docs.where(~held_out(F.col("doc_id")) & (F.length("text") > 0)).select("doc_id", "text").join(marked.hint("merge"), "doc_id")
 
 
 def recurring_words(texts: DataFrame) -> dict[str, int]:

@@ -85,6 +85,15 @@ def test_a_smaller_sample_changes_neither_the_level_of_scores_nor_the_words_coun
         assert 0.05 < np.mean(scores) < 0.2  # one in ten is toxic
 
 
+def test_labels_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, "some text") for i in range(40)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    texts = toxicity.labelled_texts(docs, labels)
+    expected = {i for i in range(40) if zlib.crc32(str(i).encode()) % 4 != 2}
+    assert {(r.doc_id, r.toxic) for r in texts.collect()} == {(i, i % 2) for i in expected}
+    assert "Broadcast" not in texts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_numbers_and_signs_are_no_letters(spark):
     docs = spark.createDataFrame([(i, "plain words here" if i % 2 else "des mots simples", "en" if i % 2 else "fr") for i in range(40)],
                                  "doc_id long, text string, lang string")
